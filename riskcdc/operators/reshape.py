@@ -34,60 +34,65 @@ def labelled_unpivot(
     return df.select(*keep, F.inline(F.array(*structs)))
 
 
-def nest_by_ref(
+def nest_by_refs(
     rows: DataFrame,
     history: DataFrame,
-    ref_col: str,
+    lookups: list[tuple[str, str, T.DataType]],
     run_day_col: str,
     history_ref_col: str,
     history_day_col: str,
     element: Column,
-    element_type: T.DataType,
-    out_col: str,
     salt_from: list[Column],
 ) -> DataFrame:
-    """Attach to each row of ``rows`` the array of ``element`` over every history row whose ref
-    equals the row's ``ref_col`` and whose day is on or before the row's run day.
+    """Attach to each row of ``rows``, for every ``(ref column, output column, element type)``
+    in ``lookups``, the array of ``element`` over the history rows whose ref equals the row's
+    ref and whose day is on or before the row's run day.
 
-    NULL refs and refs without history get a NULL array, never an empty one. Each input row
-    gives exactly one output row. The history is first cut to the refs actually needed
-    (semi-join), grouped per ``(ref, day)``, and only then expanded to run days, so the
-    day-bounded lookup touches one small array per ref and written day rather than every
-    evidence row.
+    NULL refs and refs without history get a NULL array, never an empty one; each input row
+    gives exactly one output row. The arrays are built once for all lookups: the history is
+    cut to the refs any lookup needs (semi-join), grouped per ``(ref, day)``, expanded to the
+    run days that need it and grouped per ``(run day, ref)``. Each lookup is then one left
+    join against that table, with NULL refs spread by a salt instead of all hashing to one
+    partition.
     """
-    needed = (
-        rows.select(F.col(run_day_col).alias("_run_day"), F.col(ref_col).alias("_ref"))
-        .where(F.col("_ref").isNotNull())
-        .distinct()
-    )
+    needed = None
+    for ref_col, _, _ in lookups:
+        part = rows.select(F.col(run_day_col).alias("_run_day"), F.col(ref_col).alias("_ref"))
+        needed = part if needed is None else needed.unionByName(part)
+    needed = needed.where(F.col("_ref").isNotNull()).distinct()
     hist = history.select(
         F.col(history_ref_col).alias("_ref"),
         F.col(history_day_col).alias("_hday"),
         element.alias("_el"),
     ).where(F.col("_ref").isNotNull())
-    hist = hist.join(needed.select("_ref").distinct(), "_ref", "left_semi")
+    hist = hist.join(needed.select("_ref"), "_ref", "left_semi")
     per_day = hist.groupBy("_ref", "_hday").agg(F.collect_list("_el").alias("_els"))
     arrays = (
         needed.join(per_day, "_ref", "inner")
         .where(F.col("_hday") <= F.col("_run_day"))
         .groupBy("_run_day", "_ref")
         .agg(F.sort_array(F.flatten(F.collect_list("_els"))).alias("_arr"))
-        .select(
-            F.col("_run_day").alias("_a_day"),
-            F.col("_ref").alias("_a_ref"),
-            F.lit(0).alias("_a_salt"),
+    )
+    out = rows
+    for i, (ref_col, out_col, element_type) in enumerate(lookups):
+        side = arrays.select(
+            F.col("_run_day").alias(f"_a{i}_day"),
+            F.col("_ref").alias(f"_a{i}_ref"),
+            F.lit(0).alias(f"_a{i}_salt"),
             F.col("_arr").cast(T.ArrayType(element_type, True)).alias(out_col),
         )
-    )
-    keyed = rows.withColumn("_j_ref", F.coalesce(F.col(ref_col), F.lit(""))).withColumn(
-        "_j_salt", spread_null_key(F.col(ref_col), salt_from)
-    )
-    cond = (
-        (F.col(run_day_col) == F.col("_a_day"))
-        & (F.col("_j_ref") == F.col("_a_ref"))
-        & (F.col("_j_salt") == F.col("_a_salt"))
-    )
-    return keyed.join(arrays, cond, "left").drop("_j_ref", "_j_salt", "_a_day", "_a_ref", "_a_salt")
+        keyed = out.withColumn("_j_ref", F.coalesce(F.col(ref_col), F.lit(""))).withColumn(
+            "_j_salt", spread_null_key(F.col(ref_col), salt_from)
+        )
+        cond = (
+            (F.col(run_day_col) == F.col(f"_a{i}_day"))
+            & (F.col("_j_ref") == F.col(f"_a{i}_ref"))
+            & (F.col("_j_salt") == F.col(f"_a{i}_salt"))
+        )
+        out = keyed.join(side, cond, "left").drop(
+            "_j_ref", "_j_salt", f"_a{i}_day", f"_a{i}_ref", f"_a{i}_salt"
+        )
+    return out
 
 
 def explode_arrays(df: DataFrame, keep: list[Column], sides: list[tuple[str, str]], fields: list[str]) -> DataFrame:

@@ -23,7 +23,7 @@ from riskcdc import schemas
 from riskcdc.functions.days import as_date, audit_columns, audit_date, in_days, load_day, on_day
 from riskcdc.functions.ratings import FLAG_EVIDENCE, customer_type, is_valid_level
 from riskcdc.operators.changes import changed_rows
-from riskcdc.operators.reshape import labelled_unpivot, nest_by_ref
+from riskcdc.operators.reshape import labelled_unpivot, nest_by_refs
 from riskcdc.operators.rows import repeat_rows
 
 ONE_DAY = dt.timedelta(days=1)
@@ -172,28 +172,17 @@ def details(delta: DataFrame, history: DataFrame) -> DataFrame:
         F.col("evaluation_value").alias("CaseValue"),
     )
     salt = [F.col("customer_id"), F.col("curr_rating_ref_i")]
-    with_current = nest_by_ref(
+    with_both = nest_by_refs(
         rows,
         hist,
-        ref_col="curr_rating_ref_i",
+        lookups=[
+            ("curr_rating_ref_i", "Current_cases_details", schemas.CURRENT_CASE),
+            ("prev_rating_ref_i", "Previous_cases_details", schemas.PREVIOUS_CASE),
+        ],
         run_day_col="_run_day",
         history_ref_col="curr_rating_ref_i",
         history_day_col="_hday",
         element=current_el,
-        element_type=schemas.CURRENT_CASE,
-        out_col="Current_cases_details",
-        salt_from=salt,
-    )
-    with_both = nest_by_ref(
-        with_current,
-        hist,
-        ref_col="prev_rating_ref_i",
-        run_day_col="_run_day",
-        history_ref_col="curr_rating_ref_i",
-        history_day_col="_hday",
-        element=current_el,
-        element_type=schemas.PREVIOUS_CASE,
-        out_col="Previous_cases_details",
         salt_from=salt,
     )
     return with_both.select(*schemas.DETAILS_COLUMNS)

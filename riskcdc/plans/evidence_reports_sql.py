@@ -120,4 +120,9 @@ FROM backfill_details, unnest(Previous_cases_details) AS t(u)"""
 CUSTOMER_LATEST_DETAILS_SQL = f"""WITH {BACKFILL_DETAILS_CTE}
 SELECT * EXCLUDE (run_day) FROM backfill_details WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY run_day DESC,
-  curr_rating_timestamp DESC NULLS LAST, curr_rating_ref_i DESC NULLS LAST) = 1"""
+  curr_rating_timestamp DESC NULLS LAST, curr_rating_ref_i DESC NULLS LAST,
+  customer_name DESC NULLS LAST, customer_gender DESC NULLS LAST, customer_age DESC NULLS LAST,
+  trigger_flag DESC NULLS LAST, curr_rating_value DESC NULLS LAST,
+  curr_rating_srce_c DESC NULLS LAST, prev_rating_value DESC NULLS LAST,
+  prev_rating_timestamp DESC NULLS LAST, prev_rating_ref_i DESC NULLS LAST,
+  prev_rating_srce_c DESC NULLS LAST, Customer_type DESC NULLS LAST) = 1"""

@@ -46,7 +46,12 @@ FROM ranked WHERE rn = 1"""
 RATING_SCD2_HISTORY_SQL = f"""WITH {BACKFILL_DELTA_CTE},
 firsts AS (
   SELECT *, row_number() OVER (PARTITION BY customer_id, curr_rating_ref_i ORDER BY run_day,
-         curr_rating_timestamp NULLS FIRST, curr_rating_value, prev_rating_ref_i) AS rn
+         curr_rating_timestamp NULLS FIRST, customer_name NULLS FIRST,
+         customer_gender NULLS FIRST, customer_age NULLS FIRST, trigger_flag NULLS FIRST,
+         curr_rating_value NULLS FIRST, curr_rating_srce_c NULLS FIRST,
+         prev_rating_value NULLS FIRST, prev_rating_timestamp NULLS FIRST,
+         prev_rating_ref_i NULLS FIRST, prev_rating_srce_c NULLS FIRST,
+         Customer_type NULLS FIRST) AS rn
   FROM backfill_delta WHERE customer_id IS NOT NULL
 ),
 v AS (

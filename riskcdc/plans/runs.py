@@ -31,9 +31,8 @@ def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day) -> N
     store.log(days, "started")
 
     delta = capture.range_delta(feeds.snapshots, a, z, init)
-    store.write_days("delta", delta, days)
+    present = store.write_days("delta", delta, days)
     stored_delta = store.read("delta", a, z)
-    present = store.days_with_rows("delta", a, z)
 
     ev = capture.evidence(stored_delta, feeds.factors, feeds.flags, a, z)
     store.write_days("evidence", ev, days, present=present)

@@ -106,10 +106,10 @@ class DayStore:
         return {r["d"] for r in rows}
 
     # ---------------------------------------------------------------- writes
-    def write_days(self, table: str, df: DataFrame, days: list, present: set | None = None) -> None:
+    def write_days(self, table: str, df: DataFrame, days: list, present: set | None = None) -> set:
         """Replace the partitions of ``days`` with ``df``'s rows (whose audit dates must lie in
         ``days``). Days without rows get an empty partition. ``present`` may pass the set of
-        days known to have rows, saving a read-back."""
+        days known to have rows, saving a read-back. Returns the days that have rows."""
         schema = self.schemas[table]
         (
             df.select(*schema.fieldNames())
@@ -125,6 +125,7 @@ class DayStore:
         for d in days:
             if d not in present:
                 empty.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_path(d)}")
+        return present
 
     # --------------------------------------------------------------- run log
     def log(self, days: list, event: str) -> None:
