@@ -34,7 +34,8 @@ def ref_levels(snapshots: DataFrame) -> DataFrame:
 
 
 def stored_backfill(spark: SparkSession, folder: str, first=CAPTURE_START, last=CAPTURE_END) -> DayStore:
-    """Run the stored backfill of the range into a fresh store and return the store."""
+    """Run the stored backfill of the range into a fresh store and return the store. Reports
+    over stored output take an existing ``store`` instead when one is at hand."""
     store = DayStore(spark, new_work_dir(spark, "backfill"))
     runs.backfill(RatingFeeds.from_folder(spark, folder), store, first, last)
     return store
@@ -212,23 +213,25 @@ def refs_without_flags(spark, folder, day=RUN_DAY) -> DataFrame:
     )
 
 
-def latest_evidence_per_ref(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> DataFrame:
+def latest_evidence_per_ref(spark, folder, first=CAPTURE_START, last=CAPTURE_END,
+                            store: DayStore | None = None) -> DataFrame:
     """Compacted evidence history: per ref, the distinct rows of the latest day it was written."""
-    store = stored_backfill(spark, folder, first, last)
+    store = store or stored_backfill(spark, folder, first, last)
     ev = store.read("evidence", first, last).where(F.col("curr_rating_ref_i").isNotNull())
     ev = ev.withColumn("_d", audit_date())
     last_day = ev.groupBy("curr_rating_ref_i").agg(F.max("_d").alias("_d"))
     return ev.join(last_day, ["curr_rating_ref_i", "_d"], "left_semi").select(*schemas.EVIDENCE_COLUMNS).distinct()
 
 
-def evidence_changes(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> DataFrame:
+def evidence_changes(spark, folder, first=CAPTURE_START, last=CAPTURE_END,
+                     store: DayStore | None = None) -> DataFrame:
     """Per re-rated details row and evidence type: whether the type's (code, value) set was
     added, removed or changed between the previous and the current rating.
 
     Pure per-row array logic (no shuffle): both arrays are compared type by type with
     higher-order functions.
     """
-    store = stored_backfill(spark, folder, first, last)
+    store = store or stored_backfill(spark, folder, first, last)
     det = store.read("details", first, last).where(
         F.col("Current_cases_details").isNotNull() & F.col("Previous_cases_details").isNotNull()
     )
@@ -269,9 +272,10 @@ def evidence_changes(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> Da
     )
 
 
-def flatten_details(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> DataFrame:
+def flatten_details(spark, folder, first=CAPTURE_START, last=CAPTURE_END,
+                    store: DayStore | None = None) -> DataFrame:
     """The stored details exploded back to one row per evidence element."""
-    store = stored_backfill(spark, folder, first, last)
+    store = store or stored_backfill(spark, folder, first, last)
     det = store.read("details", first, last)
     return explode_arrays(
         det,
@@ -281,9 +285,10 @@ def flatten_details(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> Dat
     )
 
 
-def customer_latest_details(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> DataFrame:
+def customer_latest_details(spark, folder, first=CAPTURE_START, last=CAPTURE_END,
+                            store: DayStore | None = None) -> DataFrame:
     """Serving view: each customer's most recent details record across all run days."""
-    store = stored_backfill(spark, folder, first, last)
+    store = store or stored_backfill(spark, folder, first, last)
     det = store.read("details", first, last).where(F.col("customer_id").isNotNull())
     order = [audit_date(), F.col("curr_rating_timestamp"), F.col("curr_rating_ref_i")]
     best = latest_by(det, ["customer_id"], order, [c for c in schemas.DETAILS_COLUMNS if c != "customer_id"])

@@ -31,15 +31,15 @@ def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day) -> N
     store.log(days, "started")
 
     delta = capture.range_delta(feeds.snapshots, a, z, init)
-    present = store.write_days("delta", delta, days)
+    store.write_days("delta", delta, days)
     stored_delta = store.read("delta", a, z)
 
     ev = capture.evidence(stored_delta, feeds.factors, feeds.flags, a, z)
-    store.write_days("evidence", ev, days, present=present)
+    store.write_days("evidence", ev, days)
 
     history = store.read("evidence", init, z)
     det = capture.details(stored_delta, history)
-    store.write_days("details", det, days, present=present)
+    store.write_days("details", det, days)
 
     store.log(days, "completed")
 

@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -106,23 +107,27 @@ class DayStore:
         return {r["d"] for r in rows}
 
     # ---------------------------------------------------------------- writes
-    def write_days(self, table: str, df: DataFrame, days: list, present: set | None = None) -> set:
+    def write_days(self, table: str, df: DataFrame, days: list) -> set:
         """Replace the partitions of ``days`` with ``df``'s rows (whose audit dates must lie in
-        ``days``). Days without rows get an empty partition. ``present`` may pass the set of
-        days known to have rows, saving a read-back. Returns the days that have rows."""
+        ``days``); days without rows get an empty partition. Returns the days that got rows.
+
+        The set of days written is observed as a metric of the write job itself, so finding
+        the empty days costs no second pass over the data.
+        """
         schema = self.schemas[table]
+        seen = Observation(f"days-{table}-{uuid.uuid4().hex}")
+        observed = df.select(*schema.fieldNames()).observe(
+            seen, F.collect_set(audit_date()).alias("days")
+        )
         (
-            df.select(*schema.fieldNames())
-            .write.mode("overwrite")
+            observed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .parquet(self.path(table))
         )
-        days = [as_date(d) for d in days]
-        if present is None:
-            present = self.days_with_rows(table, min(days), max(days))
+        present = set(seen.get.get("days") or [])
         empty = self.spark.createDataFrame([], schemas.without_partitions(schema))
-        for d in days:
+        for d in (as_date(x) for x in days):
             if d not in present:
                 empty.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_path(d)}")
         return present
