@@ -34,7 +34,13 @@ WHERE ({_RANK.format(c='curr_rating_value')}) > ({_RANK.format(c='prev_rating_va
 CURRENT_RATINGS_UPSERT_SQL = f"""WITH {BACKFILL_DELTA_CTE},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY run_day DESC,
-         curr_rating_timestamp DESC NULLS LAST, curr_rating_ref_i DESC NULLS LAST) AS rn
+         curr_rating_timestamp DESC NULLS LAST, curr_rating_ref_i DESC NULLS LAST,
+         customer_name DESC NULLS LAST, customer_gender DESC NULLS LAST,
+         customer_age DESC NULLS LAST, trigger_flag DESC NULLS LAST,
+         curr_rating_value DESC NULLS LAST, curr_rating_srce_c DESC NULLS LAST,
+         prev_rating_value DESC NULLS LAST, prev_rating_timestamp DESC NULLS LAST,
+         prev_rating_ref_i DESC NULLS LAST, prev_rating_srce_c DESC NULLS LAST,
+         Customer_type DESC NULLS LAST) AS rn
   FROM backfill_delta WHERE customer_id IS NOT NULL
 )
 SELECT customer_id, customer_name, customer_gender, customer_age, trigger_flag,
