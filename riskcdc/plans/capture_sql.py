@@ -136,3 +136,11 @@ SELECT {_DETAILS_OUT} FROM backfill_details"""
 DETAILS_RANGE_READ_SQL = f"""WITH {BACKFILL_DETAILS_CTE}
 SELECT {_DETAILS_OUT} FROM backfill_details
 WHERE run_day BETWEEN DATE '2025-03-10' AND DATE '2025-03-16'"""
+
+STREAM_DAILY_DELTA_SQL = f"""WITH {BACKFILL_DELTA_CTE}
+SELECT * EXCLUDE (run_day) FROM backfill_delta"""
+
+STREAM_EVIDENCE_SQL = f"""WITH {BACKFILL_EVIDENCE_CTE}
+SELECT {_EVIDENCE_OUT} FROM backfill_evidence"""
+
+STREAM_DETAILS_SQL = BACKFILL_SQL

@@ -126,3 +126,14 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY run_day DESC,
   curr_rating_srce_c DESC NULLS LAST, prev_rating_value DESC NULLS LAST,
   prev_rating_timestamp DESC NULLS LAST, prev_rating_ref_i DESC NULLS LAST,
   prev_rating_srce_c DESC NULLS LAST, Customer_type DESC NULLS LAST) = 1"""
+
+STREAM_DEDUP_FACTORS_SQL = "SELECT DISTINCT * FROM rating_factors"
+
+STREAM_HIGH_VOLUME_ACCOUNTS_SQL = """WITH f AS (
+  SELECT *, time_bucket(INTERVAL 1 HOUR, load_timestamp) AS w FROM rating_factors
+),
+t AS (SELECT w, count(*) AS window_rows FROM f GROUP BY w),
+c AS (SELECT w, customer_id, count(*) AS rows, count(DISTINCT ure_rating_ref_i) AS refs
+      FROM f WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT c.w AS window_start, customer_id, rows, window_rows, refs
+FROM c JOIN t USING (w) WHERE rows >= 20 AND rows > 0.05 * window_rows"""

@@ -19,12 +19,16 @@ from riskcdc.sources.store import DayStore
 from riskcdc.sources.tables import RatingFeeds
 
 
-def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day) -> None:
+STAGES = ("delta", "evidence", "details")
+
+
+def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day, stages=STAGES) -> None:
     """Compute and store delta, evidence and details for run days ``first``..``last``.
 
     ``initial_day`` is the first day of change capture: it is an initial load, and every
     later day compares with the previous calendar day. Existing partitions of these days are
-    replaced (an empty result still replaces a day); other days are untouched.
+    replaced (an empty result still replaces a day); other days are untouched. ``stages``
+    may stop the run after the delta or the evidence.
     """
     a, z, init = as_date(first), as_date(last), as_date(initial_day)
     days = day_range(a, z)
@@ -34,12 +38,14 @@ def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day) -> N
     store.write_days("delta", delta, days)
     stored_delta = store.read("delta", a, z)
 
-    ev = capture.evidence(stored_delta, feeds.factors, feeds.flags, a, z)
-    store.write_days("evidence", ev, days)
+    if "evidence" in stages or "details" in stages:
+        ev = capture.evidence(stored_delta, feeds.factors, feeds.flags, a, z)
+        store.write_days("evidence", ev, days)
 
-    history = store.read("evidence", init, z)
-    det = capture.details(stored_delta, history)
-    store.write_days("details", det, days)
+    if "details" in stages:
+        history = store.read("evidence", init, z)
+        det = capture.details(stored_delta, history)
+        store.write_days("details", det, days)
 
     store.log(days, "completed")
 
