@@ -73,24 +73,28 @@ def nest_by_refs(
         .groupBy("_run_day", "_ref")
         .agg(F.sort_array(F.flatten(F.collect_list("_els"))).alias("_arr"))
     )
+    # One projection shared by every lookup: identical subplans let Spark reuse the arrays'
+    # shuffle instead of computing them once per lookup. Renaming and typing happen after.
+    side = arrays.select(
+        F.col("_run_day").alias("_a_day"),
+        F.col("_ref").alias("_a_ref"),
+        F.lit(0).alias("_a_salt"),
+        F.col("_arr").alias("_a_arr"),
+    )
     out = rows
-    for i, (ref_col, out_col, element_type) in enumerate(lookups):
-        side = arrays.select(
-            F.col("_run_day").alias(f"_a{i}_day"),
-            F.col("_ref").alias(f"_a{i}_ref"),
-            F.lit(0).alias(f"_a{i}_salt"),
-            F.col("_arr").cast(T.ArrayType(element_type, True)).alias(out_col),
-        )
+    for ref_col, out_col, element_type in lookups:
         keyed = out.withColumn("_j_ref", F.coalesce(F.col(ref_col), F.lit(""))).withColumn(
             "_j_salt", spread_null_key(F.col(ref_col), salt_from)
         )
         cond = (
-            (F.col(run_day_col) == F.col(f"_a{i}_day"))
-            & (F.col("_j_ref") == F.col(f"_a{i}_ref"))
-            & (F.col("_j_salt") == F.col(f"_a{i}_salt"))
+            (F.col(run_day_col) == F.col("_a_day"))
+            & (F.col("_j_ref") == F.col("_a_ref"))
+            & (F.col("_j_salt") == F.col("_a_salt"))
         )
-        out = keyed.join(side, cond, "left").drop(
-            "_j_ref", "_j_salt", f"_a{i}_day", f"_a{i}_ref", f"_a{i}_salt"
+        out = (
+            keyed.join(side, cond, "left")
+            .withColumn(out_col, F.col("_a_arr").cast(T.ArrayType(element_type, True)))
+            .drop("_j_ref", "_j_salt", "_a_day", "_a_ref", "_a_salt", "_a_arr")
         )
     return out
 
