@@ -69,11 +69,14 @@ class CaptureHandler:
         self.stages = stages
         self.lateness = lateness
 
-    def feeds(self) -> RatingFeeds:
+    def feeds(self, first, last) -> RatingFeeds:
+        """Staged feeds of the load days a run of ``first``..``last`` reads (its days and the
+        baseline day before them)."""
+        lo = first - ONE_DAY
         return RatingFeeds(
-            snapshots=self.staging.read("snapshots", schemas.RATINGS),
-            factors=self.staging.read("factors", schemas.FACTORS),
-            flags=self.staging.read("flags", schemas.FLAGS),
+            snapshots=self.staging.read("snapshots", schemas.RATINGS, lo, last),
+            factors=self.staging.read("factors", schemas.FACTORS, first, last),
+            flags=self.staging.read("flags", schemas.FLAGS, first, last),
         )
 
     def _closed(self, max_ts):
@@ -83,13 +86,17 @@ class CaptureHandler:
     def _run(self, first, last):
         first = max(first, self.initial)
         if first <= last:
-            runs.run_days(self.feeds(), self.store, first, last, self.initial, self.stages)
+            runs.run_days(self.feeds(first, last), self.store, first, last, self.initial, self.stages)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        mx, mn = batch_extent(batch)
-        if mx is None:
+        extents = batch.groupBy("_feed").agg(
+            F.max("load_timestamp").alias("mx"), F.min("load_timestamp").alias("mn")
+        ).collect()
+        if not extents:
             return
-        for feed in self.streamed:
+        mx = max(r["mx"] for r in extents if r["mx"] is not None)
+        mn = min(r["mn"] for r in extents if r["mn"] is not None)
+        for feed in (r["_feed"] for r in extents):
             rows = batch.where(F.col("_feed") == feed).select(*FEED_SCHEMAS[feed].fieldNames())
             self.staging.stage(feed, rows, batch_id)
         prev = self.staging.max_before(batch_id)
@@ -141,13 +148,14 @@ class LevelCountsHandler:
         self.out = f"{root}/counts"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.staging.stage("snapshots", batch, batch_id)
         days = [r[0] for r in batch.select(load_day("load_timestamp")).distinct().collect()]
         if not days:
             return
-        s = self.staging.read("snapshots", schemas.RATINGS).withColumn("load_day", load_day("load_timestamp"))
+        self.staging.stage("snapshots", batch, batch_id)
+        s = self.staging.read("snapshots", schemas.RATINGS, min(days), max(days))
         counts = (
-            s.where(F.col("load_day").isin(days))
+            s.withColumn("load_day", load_day("load_timestamp"))
+            .where(F.col("load_day").isin(days))
             .groupBy("curr_rating_value", "load_day")
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("customer_id").alias("customers"))
             .select("curr_rating_value", "rows", "customers", "load_day")
@@ -276,7 +284,12 @@ class HighVolumeHandler:
 
     def _emit(self, lo, hi, tag):
         """Evaluate hours starting in [lo, hi) (None: unbounded on that side)."""
-        f = self.staging.read("factors", schemas.FACTORS)
+        f = self.staging.read(
+            "factors",
+            schemas.FACTORS,
+            None if lo is None else lo.date(),
+            None if hi is None else hi.date(),
+        )
         if hi is not None:
             f = f.where(F.col("load_timestamp") < F.lit(hi))
         if lo is not None:

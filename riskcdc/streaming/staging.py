@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from riskcdc.functions.days import load_day
+
 PROGRESS = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -35,21 +37,35 @@ class Staging:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def stage(self, feed: str, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{feed}/batch={batch_id:012d}")
+    def stage(self, feed: str, rows: DataFrame, batch_id: int, ts_col: str = "load_timestamp") -> None:
+        """Write one batch of a feed, partitioned by UTC load day so later reads can prune."""
+        (
+            rows.withColumn("load_day", load_day(ts_col))
+            .write.mode("overwrite")
+            .partitionBy("load_day")
+            .parquet(f"{self.root}/{feed}/batch={batch_id:012d}")
+        )
 
-    def read(self, feed: str, schema: T.StructType) -> DataFrame:
-        """All staged rows of one feed (batch folders are read as plain files)."""
+    def read(self, feed: str, schema: T.StructType, first=None, last=None) -> DataFrame:
+        """Staged rows of one feed, optionally only of load days ``first``..``last`` (the
+        filter is on the partition column, so other days' folders are never listed)."""
+        staged = T.StructType(
+            schema.fields
+            + [T.StructField("batch", T.LongType()), T.StructField("load_day", T.DateType())]
+        )
         try:
-            return (
-                self.spark.read.schema(schema)
-                .option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/{feed}")
+            df = self.spark.read.schema(staged).option("basePath", f"{self.root}/{feed}").parquet(
+                f"{self.root}/{feed}"
             )
         except AnalysisException as e:
             if _missing(e):
                 return self.spark.createDataFrame([], schema)
             raise
+        if first is not None:
+            df = df.where(F.col("load_day") >= F.lit(first))
+        if last is not None:
+            df = df.where(F.col("load_day") <= F.lit(last))
+        return df.select(*schema.fieldNames())
 
     def record(self, batch_id: int, max_ts, min_ts) -> None:
         """Remember a batch's event-time extent (one row per batch)."""
