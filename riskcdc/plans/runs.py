@@ -35,17 +35,18 @@ def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day, stag
     store.log(days, "started")
 
     delta = capture.range_delta(feeds.snapshots, a, z, init)
-    store.write_days("delta", delta, days)
+    # Evidence and details have rows on exactly the days the delta has rows.
+    present = store.write_days("delta", delta, days)
     stored_delta = store.read("delta", a, z)
 
     if "evidence" in stages or "details" in stages:
         ev = capture.evidence(stored_delta, feeds.factors, feeds.flags, a, z)
-        store.write_days("evidence", ev, days)
+        store.write_days("evidence", ev, days, present=present)
 
     if "details" in stages:
         history = store.read("evidence", init, z)
         det = capture.details(stored_delta, history)
-        store.write_days("details", det, days)
+        store.write_days("details", det, days, present=present)
 
     store.log(days, "completed")
 

@@ -22,9 +22,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -107,29 +106,37 @@ class DayStore:
         return {r["d"] for r in rows}
 
     # ---------------------------------------------------------------- writes
-    def write_days(self, table: str, df: DataFrame, days: list) -> set:
+    def _write_empty(self, table: str, day) -> None:
+        empty = self.spark.createDataFrame([], schemas.without_partitions(self.schemas[table]))
+        empty.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_path(day)}")
+
+    def write_days(self, table: str, df: DataFrame, days: list, present: set | None = None) -> set:
         """Replace the partitions of ``days`` with ``df``'s rows (whose audit dates must lie in
         ``days``); days without rows get an empty partition. Returns the days that got rows.
 
-        The set of days written is observed as a metric of the write job itself, so finding
-        the empty days costs no second pass over the data.
+        ``present`` may pass the days known to get rows (a table derived from another one
+        has rows on the same days). Otherwise days of the block still holding rows of an
+        earlier run are cleared first, so reading the table back after the write tells
+        exactly which days this write filled -- a small aggregate, not a second pass over
+        the data.
         """
+        days = [as_date(d) for d in days]
         schema = self.schemas[table]
-        seen = Observation(f"days-{table}-{uuid.uuid4().hex}")
-        observed = df.select(*schema.fieldNames()).observe(
-            seen, F.collect_set(audit_date()).alias("days")
-        )
+        if present is None:
+            for d in self.days_with_rows(table, min(days), max(days)) & set(days):
+                self._write_empty(table, d)
         (
-            observed.write.mode("overwrite")
+            df.select(*schema.fieldNames())
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .parquet(self.path(table))
         )
-        present = set(seen.get.get("days") or [])
-        empty = self.spark.createDataFrame([], schemas.without_partitions(schema))
-        for d in (as_date(x) for x in days):
+        if present is None:
+            present = self.days_with_rows(table, min(days), max(days))
+        for d in days:
             if d not in present:
-                empty.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_path(d)}")
+                self._write_empty(table, d)
         return present
 
     # --------------------------------------------------------------- run log
