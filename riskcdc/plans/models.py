@@ -18,8 +18,8 @@ from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, Str
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskcdc.functions.days import as_date, audit_date, load_day
-from riskcdc.functions.ratings import FACTOR_TYPES, LEVELS, is_valid_level, level_rank
+from riskcdc.functions.days import as_date, load_day
+from riskcdc.functions.ratings import FACTOR_TYPES, is_valid_level, level_rank
 from riskcdc.plans.calendar import CAPTURE_END, CAPTURE_START, TRAINING_END
 from riskcdc.plans.evidence_reports import ref_levels
 from riskcdc.plans.reports import backfill_delta

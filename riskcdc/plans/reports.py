@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskcdc import schemas
-from riskcdc.functions.days import as_date, audit_date, day_range, in_days, load_day
+from riskcdc.functions.days import as_date, audit_date, in_days, load_day
 from riskcdc.functions.ratings import LEVELS, is_valid_level, level_rank
-from riskcdc.operators.changes import changed_rows
 from riskcdc.operators.keyed import asof_latest, top_k
 from riskcdc.operators.markov import cesaro_limit, transition_matrix
 from riskcdc.operators.rows import latest_by, repeat_rows
