@@ -63,9 +63,8 @@ class DayStore:
         return f"{self.root}/{table}"
 
     # ----------------------------------------------------------------- reads
-    def read(self, table: str, first=None, last=None) -> DataFrame:
-        """Stored rows of ``table``, optionally only of run days ``first``..``last``
-        (partition-pruned). A table never written reads as empty."""
+    def _scan(self, table: str) -> DataFrame | None:
+        """The whole stored table with its fixed schema, or None if it was never written."""
         schema = self.schemas[table]
         try:
             df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(
@@ -73,9 +72,16 @@ class DayStore:
             )
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], schema)
+                return None
             raise
-        df = df.select(*schema.fieldNames())
+        return df.select(*schema.fieldNames())
+
+    def read(self, table: str, first=None, last=None) -> DataFrame:
+        """Stored rows of ``table``, optionally only of run days ``first``..``last``
+        (partition-pruned). A table never written reads as empty."""
+        df = self._scan(table)
+        if df is None:
+            return self.spark.createDataFrame([], self.schemas[table])
         d = audit_date()
         if first is not None:
             df = df.where(d >= F.lit(as_date(first)))
@@ -96,6 +102,8 @@ class DayStore:
     def days_with_rows(self, table: str, first, last) -> set[dt.date]:
         """Run days in ``first``..``last`` with at least one stored row (one small
         aggregate; the result has at most one row per day)."""
+        if self._scan(table) is None:
+            return set()
         rows = (
             self.read(table, first, last)
             .select(audit_date().alias("d"))
