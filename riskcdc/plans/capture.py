@@ -86,20 +86,25 @@ def range_delta(snapshots: DataFrame, first, last, initial_day=None) -> DataFram
     return _as_delta(changed, F.col("_run_day"))
 
 
-def evidence(delta: DataFrame, factors: DataFrame, flags: DataFrame, first, last) -> DataFrame:
-    """Evidence rows of delta rows whose run days lie from ``first`` to ``last``.
-
-    Factor rows join by ref on their own load day and keep the factor's customer id; every
-    pair of a delta row and a factor row gives one row. Flag rows join left by ref and load
-    day: each pair gives four rows with the delta's customer id and the flags row's ref, and a
-    delta row without flags gives four rows whose ref, code and value are NULL.
-    """
-    d = delta.select(
+def _delta_refs(delta: DataFrame) -> DataFrame:
+    return delta.select(
         "customer_id",
         F.col("curr_rating_ref_i").alias("_ref"),
         audit_date().alias("_run_day"),
     )
-    # Factors: the delta side collapses to (ref, run day, multiplicity) before the join.
+
+
+_EVIDENCE_BODY = [f.name for f in schemas.EVIDENCE_FIELDS] + ["_run_day"]
+
+
+def factor_rows(delta: DataFrame, factors: DataFrame, first, last) -> DataFrame:
+    """Factor rows loaded on a delta row's run day with its ref, one per (delta row, factor
+    row), keeping the factor's own customer id; ``_run_day`` names the run day.
+
+    The delta side collapses to (ref, run day, multiplicity) before the join, so a ref that
+    many delta rows share is joined once and its factor rows are then repeated.
+    """
+    d = _delta_refs(delta)
     wanted = (
         d.where(F.col("_ref").isNotNull())
         .groupBy("_ref", "_run_day")
@@ -113,10 +118,10 @@ def evidence(delta: DataFrame, factors: DataFrame, flags: DataFrame, first, last
         "evaluation_value",
         load_day("load_timestamp").alias("_fday"),
     )
-    fac_rows = fac.join(
+    joined = fac.join(
         wanted, (F.col("_fref") == F.col("_ref")) & (F.col("_fday") == F.col("_run_day")), "inner"
     )
-    fac_rows = repeat_rows(fac_rows, "_n").select(
+    return repeat_rows(joined, "_n").select(
         "customer_id",
         F.col("_fref").alias("curr_rating_ref_i"),
         "evaluation_type_code",
@@ -124,6 +129,13 @@ def evidence(delta: DataFrame, factors: DataFrame, flags: DataFrame, first, last
         "evaluation_value",
         "_run_day",
     )
+
+
+def flag_rows(delta: DataFrame, flags: DataFrame, first, last) -> DataFrame:
+    """Four rows per pair of a delta row and a flags row of its run day, with the delta's
+    customer id and the flags row's ref; a delta row without flags gives four rows whose
+    ref, code and value are NULL."""
+    d = _delta_refs(delta)
     fl = flags.where(in_days("load_timestamp", first, last)).select(
         F.col("curr_rating_ref_i").alias("_flref"),
         "traffic_violation_score",
@@ -133,25 +145,24 @@ def evidence(delta: DataFrame, factors: DataFrame, flags: DataFrame, first, last
         "age_f",
         load_day("load_timestamp").alias("_flday"),
     )
-    flag_pairs = d.join(
+    pairs = d.join(
         fl, (F.col("_ref") == F.col("_flref")) & (F.col("_run_day") == F.col("_flday")), "left"
     )
-    flag_rows = labelled_unpivot(
-        flag_pairs,
+    return labelled_unpivot(
+        pairs,
         keep=[F.col("customer_id"), F.col("_flref").alias("curr_rating_ref_i"), F.col("_run_day")],
         items=list(FLAG_EVIDENCE),
         label_col="evaluation_type_code",
         code_col="evaluation_code",
         value_col="evaluation_value",
-    ).select(
-        "customer_id",
-        "curr_rating_ref_i",
-        "evaluation_type_code",
-        "evaluation_code",
-        "evaluation_value",
-        "_run_day",
-    )
-    both = fac_rows.unionByName(flag_rows)
+    ).select(*_EVIDENCE_BODY)
+
+
+def evidence(delta: DataFrame, factors: DataFrame, flags: DataFrame, first, last) -> DataFrame:
+    """Evidence rows of delta rows whose run days lie from ``first`` to ``last``: their
+    factor rows and their unpivoted flags, from feed rows loaded on the run day only,
+    stamped with the run day."""
+    both = factor_rows(delta, factors, first, last).unionByName(flag_rows(delta, flags, first, last))
     return both.select(
         *[f.name for f in schemas.EVIDENCE_FIELDS], *audit_columns(F.col("_run_day"))
     )
