@@ -7,18 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for. AQE re-plans joins at run time (small sides become
-# broadcasts only once their real size is known), coalesces tiny shuffle partitions and splits
-# skewed ones; all outputs use UTC days regardless of the session zone.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "static",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir``.
 
