@@ -1,4 +1,4 @@
-"""Session helpers: where jobs keep the tables they write, and recommended settings."""
+"""Session helpers: where jobs keep the tables they write."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir``.
 
