@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskcdc.functions.days import as_date, day_range
 from riskcdc.plans import capture
@@ -44,7 +45,10 @@ def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day, stag
         store.write_days("evidence", ev, days, present=present)
 
     if "details" in stages:
-        history = store.read("evidence", init, z)
+        refs = stored_delta.select(F.col("curr_rating_ref_i").alias("_ref")).unionByName(
+            stored_delta.select(F.col("prev_rating_ref_i").alias("_ref"))
+        ).where(F.col("_ref").isNotNull())
+        history = store.evidence_of(refs, init, z)
         det = capture.details(stored_delta, history)
         store.write_days("details", det, days, present=present)
 

@@ -89,6 +89,20 @@ class DayStore:
             df = df.where(d <= F.lit(as_date(last)))
         return df
 
+    def evidence_of(self, refs: DataFrame, first, last) -> DataFrame:
+        """Stored evidence of days ``first``..``last`` that can hold rows of ``refs`` (a
+        DataFrame with column ``_ref``).
+
+        Evidence is only ever written for refs of the same day's delta, so the stored delta --
+        about a tenth of the evidence -- says exactly which day partitions can hold a ref's
+        rows. The evidence scan is semi-joined to those days on the partition columns, which
+        lets dynamic partition pruning leave every other day's files unread.
+        """
+        parts = schemas.PARTITION_COLUMNS
+        written = self.read("delta", first, last).select(F.col("curr_rating_ref_i").alias("_ref"), *parts)
+        days = written.join(refs.select("_ref"), "_ref", "left_semi").select(*parts).distinct()
+        return self.read("evidence", first, last).join(days, parts, "left_semi")
+
     def read_day(self, table: str, day) -> DataFrame:
         """One stored day; a day never written is an error."""
         schema = self.schemas[table]

@@ -86,3 +86,15 @@ def test_details_build_arrays_once(spark, small_dir, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # The second lookup (previous-rating arrays) reuses the first lookup's shuffle.
     assert "ReusedExchange" in text
+
+
+def test_history_reads_only_days_the_refs_were_written(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path / "store")
+    capture_jobs.backfill(spark, small_dir, "2025-03-01", "2025-03-06", store_root=root)
+    store = DayStore(spark, root)
+    delta = store.read("delta", "2025-03-06", "2025-03-06")
+    refs = delta.select(F.col("prev_rating_ref_i").alias("_ref")).where("_ref IS NOT NULL")
+    text = plan_text(store.evidence_of(refs, "2025-03-01", "2025-03-06"))
+    assert "dynamicpruningexpression" in text
