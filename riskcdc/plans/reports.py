@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from riskcdc import schemas
 from riskcdc.functions.days import as_date, audit_date, in_days, load_day
-from riskcdc.functions.ratings import LEVELS, is_valid_level, level_rank
+from riskcdc.functions.ratings import FLAG_EVIDENCE, LEVELS, is_valid_level, level_rank
 from riskcdc.operators.keyed import asof_latest, top_k
 from riskcdc.operators.markov import cesaro_limit, transition_matrix
 from riskcdc.operators.rows import latest_by, repeat_rows
@@ -420,3 +420,35 @@ def rating_as_of(spark, folder) -> DataFrame:
         F.col("_asof.level").alias("asof_rating_value"),
         F.col("_asof.t").alias("asof_rating_timestamp"),
     )
+
+
+def delta_reconciliation(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> DataFrame:
+    """Pipeline yield per run day, side by side: snapshot rows, valid rows, delta rows (new and
+    existing), and the evidence they produced (factor rows, flag rows, and flag rows that lost
+    their ref because the rating had no flags that day). Days without snapshot show zeros.
+
+    Each count is one grouped aggregate per table, joined on the run day.
+    """
+    s = tables.snapshots(spark, folder).where(in_days("load_timestamp", first, last))
+    snap = s.groupBy(load_day("load_timestamp").alias("run_day")).agg(
+        F.count(F.lit(1)).alias("snapshot_rows"),
+        F.sum(is_valid_level().cast("long")).alias("valid_rows"),
+    )
+    d = capture.range_delta(tables.snapshots(spark, folder), first, last).withColumn("run_day", audit_date())
+    dl = d.groupBy("run_day").agg(
+        F.count(F.lit(1)).alias("delta_rows"),
+        F.sum((F.col("Customer_type") == "New Customer").cast("long")).alias("new_customers"),
+    )
+    ev = capture.evidence(d, tables.factors(spark, folder), tables.flags(spark, folder), first, last)
+    is_flag = F.col("evaluation_type_code").isin(*[label for label, _, _ in FLAG_EVIDENCE])
+    evc = ev.groupBy(audit_date().alias("run_day")).agg(
+        F.sum((~is_flag).cast("long")).alias("factor_rows"),
+        F.sum(is_flag.cast("long")).alias("flag_rows"),
+        F.sum((is_flag & F.col("curr_rating_ref_i").isNull()).cast("long")).alias("flag_rows_without_ref"),
+    )
+    out = days_frame(spark, first, last).join(snap, "run_day", "left").join(dl, "run_day", "left").join(
+        evc, "run_day", "left"
+    )
+    counts = ["snapshot_rows", "valid_rows", "delta_rows", "new_customers", "factor_rows", "flag_rows",
+              "flag_rows_without_ref"]
+    return out.select("run_day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

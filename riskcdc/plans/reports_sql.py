@@ -4,7 +4,7 @@ Each constant states what the report of the same name returns, over views named
 delivered tables. Tests compare report and SQL as multisets.
 """
 
-from riskcdc.plans.capture_sql import BACKFILL_DELTA_CTE
+from riskcdc.plans.capture_sql import BACKFILL_DELTA_CTE, BACKFILL_EVIDENCE_CTE
 
 _LD = "(load_timestamp AT TIME ZONE 'UTC')::DATE"
 _VALID = "curr_rating_value IN ('LOW', 'MEDIUM', 'HIGH', 'VERY HIGH')"
@@ -177,3 +177,24 @@ SELECT f.customer_id, f.ure_rating_ref_i, f.evaluation_type_code, f.load_timesta
 FROM f LEFT JOIN c ON c.customer_id = f.customer_id AND c.curr_rating_timestamp <= f.load_timestamp
 QUALIFY row_number() OVER (PARTITION BY f.fid ORDER BY c.curr_rating_timestamp DESC NULLS LAST,
         c.curr_rating_ref_i DESC NULLS LAST) = 1"""
+
+DELTA_RECONCILIATION_SQL = f"""WITH {BACKFILL_EVIDENCE_CTE},
+days AS (SELECT unnest(generate_series(DATE '2025-03-01', DATE '2025-03-30', INTERVAL 1 DAY))::DATE
+         AS run_day),
+snap AS (SELECT {_LD} AS run_day, count(*) AS snapshot_rows,
+                count(*) FILTER (WHERE {_VALID}) AS valid_rows
+         FROM rating_snapshots GROUP BY 1),
+dl AS (SELECT run_day, count(*) AS delta_rows,
+              count(*) FILTER (WHERE Customer_type = 'New Customer') AS new_customers
+       FROM backfill_delta GROUP BY 1),
+ev AS (SELECT run_day,
+              count(*) FILTER (WHERE evaluation_type_code NOT LIKE '% FLAG') AS factor_rows,
+              count(*) FILTER (WHERE evaluation_type_code LIKE '% FLAG') AS flag_rows,
+              count(*) FILTER (WHERE evaluation_type_code LIKE '% FLAG' AND curr_rating_ref_i IS NULL)
+                AS flag_rows_without_ref
+       FROM backfill_evidence GROUP BY 1)
+SELECT days.run_day, coalesce(snapshot_rows, 0) AS snapshot_rows, coalesce(valid_rows, 0) AS valid_rows,
+  coalesce(delta_rows, 0) AS delta_rows, coalesce(new_customers, 0) AS new_customers,
+  coalesce(factor_rows, 0) AS factor_rows, coalesce(flag_rows, 0) AS flag_rows,
+  coalesce(flag_rows_without_ref, 0) AS flag_rows_without_ref
+FROM days LEFT JOIN snap USING (run_day) LEFT JOIN dl USING (run_day) LEFT JOIN ev USING (run_day)"""

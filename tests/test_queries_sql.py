@@ -29,6 +29,7 @@ TABLE_JOBS = [
     (reports.current_ratings_upsert, reports_sql.CURRENT_RATINGS_UPSERT_SQL),
     (reports.rating_scd2_history, reports_sql.RATING_SCD2_HISTORY_SQL),
     (reports.prev_value_mismatch, reports_sql.PREV_VALUE_MISMATCH_SQL),
+    (reports.delta_reconciliation, reports_sql.DELTA_RECONCILIATION_SQL),
     (reports.daily_level_distribution, reports_sql.DAILY_LEVEL_DISTRIBUTION_SQL),
     (reports.time_in_level, reports_sql.TIME_IN_LEVEL_SQL),
     (reports.rerating_top_customers, reports_sql.RERATING_TOP_CUSTOMERS_SQL),
