@@ -81,6 +81,8 @@ def missing_snapshot_days(spark, folder) -> DataFrame:
     """Calendar days between the first and last load day without any snapshot row, each with
     the next day that has rows. Works on the distinct load days only (one row per day)."""
     days = tables.snapshots(spark, folder).select(load_day("load_timestamp").alias("d")).distinct()
+    # One row per calendar day reaches this window, so a single ordered partition is bounded
+    # by the calendar, not by the data.
     w = Window.orderBy("d")
     gaps = days.withColumn("_next", F.lead("d").over(w)).where(F.datediff("_next", "d") > 1)
     return gaps.select(
@@ -224,6 +226,7 @@ def snapshot_change_log(spark, folder) -> DataFrame:
     cols = schemas.RATING_COLUMNS
     t = s.select(load_day("load_timestamp").alias("d"), *cols).distinct()
     days = t.select("d").distinct()
+    # Next present load day of each day: a window over the distinct days only (calendar-sized).
     nxt = days.withColumn("_next", F.lead("d").over(Window.orderBy("d")))
     prev = t.join(nxt, "d").where(F.col("_next").isNotNull()).select(
         F.col("_next").alias("_pd"), *[F.col(c).alias(f"_p_{c}") for c in cols]
