@@ -18,7 +18,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def follow_to_root(nodes: DataFrame, parent: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_to_root(nodes: DataFrame, parent: DataFrame) -> DataFrame:
     """Walk parent links from every node to the first ancestor without a parent.
 
     ``nodes``: column ``node`` (distinct). ``parent``: columns ``node``, ``parent`` with at most
@@ -44,7 +44,7 @@ def follow_to_root(nodes: DataFrame, parent: DataFrame, max_rounds: int = 64) ->
         )
     )
     finished = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         todo = state.where(~F.col("done"))
         if todo.limit(1).count() == 0:
             break
@@ -74,30 +74,70 @@ def follow_to_root(nodes: DataFrame, parent: DataFrame, max_rounds: int = 64) ->
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph given as ``(node, via)`` edges.
 
     Two nodes are linked when they share a ``via`` value. Returns ``node``, ``component`` where
-    the component is the least node of its group. Label propagation through the ``via`` side:
-    each round every ``via`` takes the least label of its nodes and every node the least label
-    of its ``via`` values -- two grouped aggregations with map-side partial minimums, so a
-    ``via`` shared by a huge number of nodes is reduced before any shuffle. Stops when no label
-    changes.
+    the component is the least node of its group; a node that shares nothing is its own group.
+    Every ``via`` is first reduced to links between its nodes and its least node, so a ``via``
+    shared by a huge number of nodes costs one row per node, and the loop of
+    :func:`linked_components` sees only nodes that link to another one.
     """
-    e = _cut(edges.select("node", "via").distinct())
-    labels = _cut(e.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        via_label = e.join(labels, "node").groupBy("via").agg(F.min("label").alias("vl"))
-        new = (
-            e.join(via_label, "via")
-            .groupBy("node")
-            .agg(F.min("vl").alias("nl"))
-            .join(labels, "node")
-            .select("node", F.least("nl", "label").alias("label"), (F.col("nl") < F.col("label")).alias("_ch"))
+    e = _cut(edges.select("node", "via").where("node is not null").distinct())
+    least = _cut(
+        e.where("via is not null").groupBy("via").agg(F.min("node").alias("least"), F.count("*").alias("n"))
+        .where("n > 1").drop("n")
+    )
+    links = e.join(least, "via").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    return (
+        e.select("node").distinct().join(linked_components(links), "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Connected components of a graph given by its links: columns ``a`` and ``b``, any order.
+
+    Returns ``node``, ``component`` for every node that has a link to another node; the
+    component is the least node of the group. Repeated links and links of a node to itself are
+    allowed, links with a NULL end are ignored.
+
+    Links are kept as ``child > parent`` and rewritten until they form stars. Each round every
+    node hands its least neighbour to its larger neighbours, then every child keeps only its
+    least parent and passes that one to its other parents. A chain of length L needs about
+    log(L) rounds, the number of links never grows, and every step is a grouped minimum joined
+    back to the links. The minimums are stored first, so a node with very many links is a
+    large side that adaptive execution can split.
+    """
+    edges = _cut(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
+        .distinct()
+    )
+    while not _are_stars(edges):
+        both = edges.select(F.col("child").alias("node"), F.col("parent").alias("near")).union(
+            edges.select("parent", "child")
         )
-        new = _cut(new)
-        changed = new.where("_ch").limit(1).count()
-        labels = new.drop("_ch")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        least = _cut(both.groupBy("node").agg(F.min("near").alias("m")).select("node", F.least("node", "m").alias("m")))
+        edges = _cut(
+            both.where("near > node").join(least, "node").select(F.col("near").alias("child"), F.col("m").alias("parent"))
+            .distinct()
+        )
+        top = _cut(edges.groupBy("child").agg(F.min("parent").alias("m")))
+        passed = edges.join(top, "child").where("parent != m").select(F.col("parent").alias("child"), F.col("m").alias("parent"))
+        edges = _cut(passed.union(top).distinct())
+    roots = edges.select(F.col("parent").alias("node")).distinct()
+    return edges.select(F.col("child").alias("node"), F.col("parent").alias("component")).union(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every child has one parent and no parent is itself a child."""
+    ends = edges.select(F.col("child").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("parent", F.lit(0), F.lit(1))
+    )
+    unfinished = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 or (up = 1 and down = 1)"
+    )
+    return unfinished.limit(1).count() == 0

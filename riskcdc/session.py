@@ -23,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder before running jobs"
         )
