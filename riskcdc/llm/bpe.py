@@ -113,7 +113,7 @@ class ByteBpe:
                 for r in rows:
                     out[r] = self._merge_long(words[r])
                 continue
-            for part in np.array_split(rows, len(rows) * w // 2_000_000 + 1):
+            for part in np.array_split(rows, len(rows) * w // 400_000 + 1):
                 flat = np.frombuffer(b"".join(words[r].ljust(w, b"\0") for r in part), np.uint8).reshape(-1, w)
                 ids = np.where(np.arange(w) < size[part, None], self.byte_ids[flat], -1).astype(np.int32)
                 for r, row in self._merge_matrix(ids):

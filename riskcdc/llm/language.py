@@ -66,8 +66,8 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     row = np.repeat(np.arange(len(texts)), [len(g) for g, _ in found])
     times = np.concatenate([n for _, n in found])
     total = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for start in range(0, len(grams), 1 << 14):  # bounds the memory for scripts with many letters
-        part = grams[start : start + (1 << 14)]
+    for start in range(0, len(grams), 1 << 12):  # bounds the memory for scripts with many letters
+        part = grams[start : start + (1 << 12)]
         inside = (column >= start) & (column < start + len(part))
         counts = np.zeros((len(texts), len(part)), np.float32)
         counts[row[inside], column[inside] - start] = times[inside]

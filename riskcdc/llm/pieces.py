@@ -23,7 +23,7 @@ class PieceMemo:
     changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 200_000):
         self.encode, self.limit = encode, limit
         self.known: dict[str, bytes] = {}
 
@@ -48,7 +48,7 @@ class PieceMemo:
         return pieces
 
 
-def in_slices(texts: list[str | None], chars: int = 4_000_000):
+def in_slices(texts: list[str | None], chars: int = 1_500_000):
     """Consecutive slices of ``texts`` of about ``chars`` characters, so that memory is bounded."""
     start = size = 0
     for i, x in enumerate(texts):
