@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskcdc.llm.tables import free_name, same, stored
+from riskcdc.llm.tables import beside_small, free_name, stored
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 #: Tokens of the mix as a share of all tokens, and the most a source is repeated.
 SHARE = 1.5
 MOST = 2
-#: A table of rates with no more rows than this is sent to every executor (about 50 bytes a row).
-BROADCAST_ROWS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -63,20 +61,10 @@ def copies(rate: Column, doc_id: Column, seed: int = 0) -> Column:
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
 
 
-def with_rates(docs: DataFrame, rates: DataFrame, source_col: str) -> DataFrame:
-    """``docs`` beside the row of its source in ``rates``; NULL is a source like any other.
-
-    The table of rates is counted and broadcast only if it is small. Beyond that size a plain
-    join follows, whose large partitions adaptive execution splits.
-    """
-    small = rates.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(rates) if small else rates, same(docs, rates, [(source_col, rates.columns[0])]))
-
-
 def mix_sources(docs: DataFrame, text_col="text", source_col="source", id_col="doc_id", seed: int = 0) -> DataFrame:
     """``docs`` with each row repeated as its source's rate asks for; all columns unchanged.
 
-    Rows without words don't count and follow their source's rate like others. Rows with equal
+    NULL is a source like any other. Rows without words don't count and follow their source's rate like others. Rows with equal
     ids are repeated alike, so reruns give the same mix. A source whose documents are all empty
     has rate 0 and is left out.
     """
@@ -84,7 +72,7 @@ def mix_sources(docs: DataFrame, text_col="text", source_col="source", id_col="d
     rate, source = free_name(docs, "rate"), free_name(docs, "rated_source")
     rates = stored(source_rates(sizes).select(F.col("source").alias(source), F.col("rate").alias(rate)))
     n = free_name(docs, "copy")
-    repeated = with_rates(docs, rates, source_col).withColumn(n, F.explode(F.array_repeat(F.lit(0), copies(F.col(rate), F.col(f"`{id_col}`"), seed))))
+    repeated = beside_small(docs, rates, [(source_col, source)]).withColumn(n, F.explode(F.array_repeat(F.lit(0), copies(F.col(rate), F.col(f"`{id_col}`"), seed))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
@@ -93,6 +81,6 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     rates = stored(source_rates(sizes).withColumnRenamed("source", "rated_source"))
-    return with_rates(sizes, rates, "source").select(
+    return beside_small(sizes, rates, [("source", "rated_source")]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("rate"), F.col("doc_id"))).alias("taken")
     )

@@ -20,9 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskcdc.llm.tables import free_name, stored
+from riskcdc.llm.tables import beside_small, free_name, stored, written
 from riskcdc.operators.graph import linked_components
-from riskcdc.session import new_work_dir
 
 SHINGLE = 5
 PARAGRAPH = 28
@@ -102,70 +101,133 @@ def paragraphs_of(text: str | None, bands: int, block: int = 1 << 18) -> list[np
 
 
 def mark_paragraphs(docs: DataFrame, text_col: str, id_col: str, bands: int) -> DataFrame:
-    """The paragraphs of all texts: ``id``, ``start``, ``content`` and the array ``keys``."""
+    """The different paragraphs of each text: ``id``, ``content``, ``keys`` (MinHashes) and ``starts``.
+
+    A paragraph that comes again and again in one text is one row with several starts.
+    """
+
+    def lists(flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1)
+            ids, texts = np.array(batch.column(0).to_pylist(), np.int64), batch.column(1)
             for i in range(0, len(ids), 500):
-                some = [paragraphs_of(x.as_py(), bands) for x in texts[i : i + 500]]
-                start, content, *keys = (np.concatenate(c) for c in zip(*some, strict=True))
-                flat = np.column_stack(keys).reshape(-1).view(np.int64)
+                rows = []
+                for text in texts[i : i + 500]:
+                    start, content, *keys = paragraphs_of(text.as_py(), bands)
+                    different, first, times = np.unique(content, return_index=True, return_counts=True)
+                    order = np.argsort(content, kind="stable")
+                    rows.append((different, times, start[order].astype(np.int32), np.column_stack(keys)[first].reshape(-1)))
+                content, times, start, keys = (np.concatenate(c) for c in zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(np.array(ids[i : i + 500], np.int64), [len(s[0]) for s in some])),
-                        pa.array(start.astype(np.int64)), pa.array(content.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, bands), pa.int32()), pa.array(flat)),
+                        pa.array(np.repeat(ids[i : i + 500], [len(r[0]) for r in rows])), pa.array(content.view(np.int64)),
+                        lists(keys.view(np.int64), np.full(len(content), bands)), lists(start, times),
                     ],
-                    names=["id", "start", "content", "keys"],
+                    names=["id", "content", "keys", "starts"],
                 )
 
     known = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text")).where("id is not null")
-    return known.mapInArrow(mark, "id long, start long, content long, keys array<long>")
+    return known.mapInArrow(mark, "id long, content long, keys array<long>, starts array<int>")
 
 
 def _shingles(wanted: DataFrame, docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """The shingle hashes of single paragraphs. ``wanted``: ``content``, ``id``, ``start``."""
+    """The shingles of single paragraphs as packed 32-bit hashes. ``wanted``: ``content``, ``id``, ``start``."""
 
-    @F.arrow_udf("array<array<long>>")
+    @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
         out = []
         for text, at in zip(texts, starts, strict=True):
             words = text.as_py().encode("utf-8", "replace").translate(_LOWER).split()
-            out.append([shingle_hashes(words[i : i + PARAGRAPH]).view(np.int64).tolist() for i in at.as_py()])
-        return pa.array(out, pa.list_(pa.list_(pa.int64())))
+            out.append([shingle_hashes(words[i : i + PARAGRAPH]).astype(np.uint32).tobytes() for i in at.as_py()])
+        return pa.array(out, pa.list_(pa.binary()))
 
-    by_doc = wanted.groupBy("id").agg(F.collect_list(F.struct("start", "content")).alias("p"))
+    by_doc = stored(wanted.groupBy("id").agg(F.collect_list(F.struct("start", "content")).alias("p")))
     texts = docs.select(docs[id_col].cast("long").alias("of"), docs[text_col].alias("text")).where("text is not null")
-    both = by_doc.join(texts, F.col("id") == F.col("of"))
-    cuts = both.select("p", cut(F.col("text"), F.col("p.start")).alias("s"))
+    # Only the texts that hold such a paragraph are shuffled.
+    texts = beside_small(texts, by_doc.select("id"), [("of", "id")], "left_semi")
+    cuts = by_doc.join(texts, F.col("id") == F.col("of")).select("p", cut(F.col("text"), F.col("p.start")).alias("s"))
     return cuts.select(F.explode(F.arrays_zip("p", "s")).alias("z")).select(F.col("z.p.content").alias("content"), F.col("z.s").alias("shingles"))
 
 
-def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` between similar contents of two blocks, as few as connect them all."""
+def _similar(blocks: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between similar contents of each block, as few as connect them all."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                items = {v["content"]: set(v["shingles"]) for v in row["left"] + row["right"]}
-                names = np.array(sorted(items))
-                flat, column = np.unique(np.concatenate([list(items[n]) for n in names.tolist()]), return_inverse=True)
-                sizes = np.array([len(items[n]) for n in names.tolist()])
+            for block in batch.column(0).to_pylist():
+                names = np.array([v["content"] for v in block])
+                shingles = np.frombuffer(b"".join(v["shingles"] for v in block), np.uint32).reshape(len(names), -1)
+                flat, column = np.unique(shingles, return_inverse=True)
                 has = np.zeros((len(names), len(flat)), np.float32)
-                has[np.repeat(np.arange(len(names)), sizes), column] = 1
-                common = has @ has.T
+                has[np.arange(len(names))[:, None], column.reshape(shingles.shape)] = 1
+                common, sizes = has @ has.T, has.sum(1)
                 a, b = np.nonzero(common >= similarity * (sizes[:, None] + sizes - common) - 1e-4)
+                if len(a) == len(names):
+                    continue  # each is like itself only
                 label, before = np.arange(len(names)), None
                 while before is None or (label != before).any():
                     before = label.copy()
                     np.minimum.at(label, a, label[b])
                     label = label[label]
                 moved = np.flatnonzero(label != np.arange(len(names)))
-                if len(moved):
-                    yield pa.RecordBatch.from_pydict({"a": names[moved], "b": names[label[moved]]})
+                yield pa.RecordBatch.from_pydict({"a": names[moved], "b": names[label[moved]]})
+
+    return blocks.mapInArrow(compare, "a long, b long")
+
 
-    return pairs.mapInArrow(compare, "a long, b long")
+def _parts(contents: DataFrame) -> DataFrame:
+    """``key`` and ``content`` where several contents meet, with the number of ``parts`` to deal them out to."""
+    sizes = contents.groupBy(F.col("key").alias("of")).agg(F.count("*").alias("n")).where("n > 1")
+    return contents.join(sizes, F.col("key") == F.col("of")).select("key", "content", F.ceil(F.col("n") / BLOCK).alias("parts"))
+
+
+def _signatures(shingles: DataFrame, similarity: float) -> DataFrame:
+    """Finer keys of paragraphs, of which similar ones share at least one: ``key``, ``content``.
+
+    Shingles are dealt out to groups by their hash, and the sum of a group is a key. Two
+    paragraphs of the given similarity differ in fewer shingles than there are groups, so in one
+    group they agree. Groups without shingles say nothing and have no key; that they are the only
+    ones that agree happens to less than one in a thousand of the least similar pairs.
+    """
+    most = 2 * (PARAGRAPH - SHINGLE + 1)
+    groups = int(most * (1 - similarity) / (1 + similarity)) + 1
+
+    @F.arrow_udf("array<long>")
+    def sums(packed: pa.Array) -> pa.Array:
+        out = []
+        for x in packed:
+            mixed = _mixed(np.unique(np.frombuffer(x.as_py(), np.uint32)).astype(np.uint64))
+            group = mixed % np.uint64(groups)
+            out.append([int(_mixed(mixed[group == g].sum(keepdims=True), g)[0].view(np.int64)) for g in np.unique(group).tolist()])
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return shingles.select(F.explode(sums(F.col("shingles"))).alias("key"), F.col("c").alias("content"))
+
+
+def _blocks(varied: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Contents that must be compared, as arrays. ``varied``: ``key``, ``content``, ``parts``.
+
+    Under most keys a few contents meet, which are one block. A common phrase puts many unlike
+    paragraphs under one key; those get finer keys. What is still crowded then is dealt out
+    to ``parts``, and every two parts are a block, so no task holds all of them.
+    """
+    item = F.struct("content", "shingles")
+
+    def small(contents: DataFrame) -> DataFrame:
+        joined = contents.where("parts = 1").join(shingles, F.col("content") == F.col("c"))
+        return joined.groupBy("key").agg(F.collect_list(item).alias("block")).select("block")
+
+    crowded = stored(varied.where("parts > 1").select(F.col("content").alias("of")).distinct())
+    finer = stored(_parts(_signatures(beside_small(shingles, crowded, [("c", "of")], "left_semi"), similarity)))
+    part = F.pmod(F.xxhash64("content"), "parts")
+    many = finer.where("parts > 1").join(shingles, F.col("content") == F.col("c")).groupBy("key", part.alias("part"))
+    many = stored(many.agg(F.collect_list(item).alias("left")))
+    others = many.select(F.col("key").alias("k"), F.col("part").alias("p"), F.col("left").alias("right"))
+    pairs = many.join(others, (F.col("key") == F.col("k")) & (F.col("part") <= F.col("p")))
+    pairs = pairs.select(F.when(F.col("part") == F.col("p"), F.col("left")).otherwise(F.concat("left", "right")))
+    return small(varied).union(small(finer)).union(pairs)
 
 
 def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -178,34 +240,22 @@ def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similar
     document and rows without id are left out. Other columns of ``docs`` are ignored; an empty
     table gives an empty result.
     """
-    spark = docs.sparkSession
-    marks_dir = new_work_dir(spark, "paragraphs")
-    mark_paragraphs(docs, text_col, id_col, tune_bands(similarity, recall)).write.parquet(marks_dir)
-    marks = spark.read.parquet(marks_dir)
+    marks = written(mark_paragraphs(docs, text_col, id_col, tune_bands(similarity, recall)), "paragraphs")
 
     # Most keys occur in one document only and go no further.
-    keyed = marks.select("id", "start", "content", F.explode("keys").alias("key"))
+    keyed = marks.select("id", "content", "starts", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = stored(shared.select(F.col("key").alias("shared_key")))
-    met = stored(keyed.join(shared, F.col("key") == F.col("shared_key")).drop("shared_key"))
+    shared = written(shared.select(F.col("key").alias("shared_key")), "shared-keys")
+    met = written(keyed.join(shared, F.col("key") == F.col("shared_key"), "left_semi"), "met-paragraphs")
 
     # Keys under which different contents meet: compare these, block by block.
-    contents = met.select("key", "content").distinct()
-    varied = contents.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(F.col("key").alias("of"), F.ceil(F.col("n") / BLOCK).alias("parts"))
-    varied = stored(contents.join(varied, F.col("key") == F.col("of")).drop("of"))
+    varied = stored(_parts(met.select("key", "content").distinct()))
     where = met.join(varied.select(F.col("content").alias("c")).distinct(), F.col("content") == F.col("c"), "left_semi")
-    where = where.groupBy("content").agg(F.min(F.struct("id", "start")).alias("at")).select("content", "at.id", "at.start")
-    shingles = stored(_shingles(where, docs, text_col, id_col)).select(F.col("content").alias("c"), "shingles")
-    blocks = stored(
-        varied.join(shingles, F.col("content") == F.col("c"))
-        .groupBy("key", F.pmod(F.xxhash64("content"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct("content", "shingles")).alias("left"))
-    )
-    others = blocks.select(F.col("key").alias("k"), F.col("part").alias("p"), F.col("left").alias("right"))
-    pairs = blocks.join(others, (F.col("key") == F.col("k")) & (F.col("part") <= F.col("p"))).select("left", "right")
-    components = linked_components(_similar(pairs, similarity))
+    where = where.groupBy("content").agg(F.min(F.struct("id", F.col("starts")[0].alias("start"))).alias("at")).select("content", "at.id", "at.start")
+    shingles = written(_shingles(where, docs, text_col, id_col), "shingles").withColumnRenamed("content", "c")
+    components = linked_components(_similar(_blocks(varied, shingles, similarity), similarity))
 
-    spots = met.select("id", "start", "content").distinct()
+    spots = met.select("id", "content", "starts").distinct()
     grouped = stored(
         spots.groupBy("content").agg(F.min("id").alias("low"), F.max("id").alias("high"))
         .join(components, F.col("content") == F.col("node"), "left")
@@ -214,6 +264,7 @@ def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similar
     groups = grouped.groupBy("group_id").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).where("first_id < last_id")
     classes = stored(grouped.join(groups, "group_id").select(F.col("content").alias("c"), "group_id", "first_id"))
     found = spots.join(classes, F.col("content") == F.col("c")).withColumn("removed", F.col("id") != F.col("first_id"))
+    found = found.withColumn("start", F.explode("starts")).drop("starts")
 
     # Overlapping paragraphs of a document are one passage.
     before = Window.partitionBy("id", "removed").orderBy("start", "group_id")

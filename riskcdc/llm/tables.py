@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskcdc.session import checkpoint_root
+from riskcdc.session import checkpoint_root, new_work_dir
 
 #: The white space that separates words and that text comparison ignores: blank and U+0009-D.
 SPACES = " \t\n\x0b\x0c\r"
@@ -22,6 +22,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`stored`, as a Parquet table: for many rows, as it is compressed and has statistics."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}
@@ -45,3 +52,13 @@ def keep_rows(docs: DataFrame, key: Column, kept: DataFrame, id_col: str = "doc_
     keyed = docs.withColumn(name, key)
     found = keyed.join(kept, same(keyed, kept, [(id_col, "id"), (name, "key")]), "left_semi")
     return found.dropDuplicates([id_col, name]).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def beside_small(df: DataFrame, small: DataFrame, pairs: list[tuple[str, str]], how: str = "inner", most_rows: int = 1_000_000) -> DataFrame:
+    """Join ``df`` with a stored table of narrow rows that is usually small.
+
+    The table is counted, and sent to every executor if it has no more than ``most_rows`` rows (some
+    tens of MB). Beyond that a plain join follows, whose large partitions adaptive execution splits.
+    """
+    fits = small.limit(most_rows + 1).count() <= most_rows
+    return df.join(F.broadcast(small) if fits else small, same(df, small, pairs), how)

@@ -102,3 +102,17 @@ def test_long_texts_are_cut_in_blocks_without_a_trace():
     text = " ".join(words(random.Random(1), 3000))
     whole, blocks = passage_dedup.paragraphs_of(text, 2), passage_dedup.paragraphs_of(text, 2, 100)
     assert all((a == b).all() for a, b in zip(whole, blocks, strict=True))
+
+
+def test_a_common_phrase_hides_no_similar_paragraphs(spark, monkeypatch):
+    """Many made-up paragraphs share a phrase; some have a twin with another word near the end."""
+    monkeypatch.setattr(passage_dedup, "BLOCK", 8)
+    rng = random.Random(12)
+    phrase, rows = words(rng, 9), []
+    for i in range(150):
+        w = [*words(rng, 10), *phrase, *words(rng, 9)]
+        rows += [(2 * i, " ".join(w)), (2 * i + 1, " ".join([*w[:-1], "other"] if i % 2 else words(rng, 40)))]
+    got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    twins = {2 * i + 1 for i in range(1, 150, 2)}
+    removed = {r["id"] for r in got if r["removed"]}
+    assert removed <= twins and len(removed) >= 0.9 * len(twins)
