@@ -36,6 +36,7 @@ def cesaro_limit(p: np.ndarray, start: np.ndarray, doublings: int = 40) -> np.nd
     for _ in range(doublings):
         s = s + pk @ s
         pk = pk @ pk
+        pk /= pk.sum(axis=1, keepdims=True)  # else rounding errors double each time
         steps *= 2
     pi = start @ (s / steps)
     pi = np.clip(pi, 0.0, None)

@@ -197,19 +197,3 @@ def details(delta: DataFrame, history: DataFrame) -> DataFrame:
         salt_from=salt,
     )
     return with_both.select(*schemas.DETAILS_COLUMNS)
-
-
-def backfill_frames(snapshots, factors, flags, first, last, initial_day=None):
-    """Delta, evidence and details of every run day from ``first`` to ``last`` as one lazy
-    plan, with each day's details using only evidence of days up to it."""
-    dl = range_delta(snapshots, first, last, initial_day)
-    ev = evidence(dl, factors, flags, first, last)
-    dt_ = details(dl, ev)
-    return dl, ev, dt_
-
-
-def day_filter(df: DataFrame, first, last=None) -> DataFrame:
-    """Rows of an output table whose audit date lies from ``first`` to ``last``."""
-    a = as_date(first)
-    z = as_date(last) if last is not None else a
-    return df.where(on_day("load_timestamp", a) if a == z else in_days("load_timestamp", a, z))

@@ -74,8 +74,8 @@ def _impute(df: DataFrame, cols: list[str], value: float = -1.0) -> DataFrame:
 def _ref_first_day(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(F.col("curr_rating_ref_i").alias("ref")).agg(
         F.min(load_day("load_timestamp")).alias("first_day"),
-        F.first("customer_age", ignorenulls=True).alias("age"),
-        F.first("customer_gender", ignorenulls=True).alias("gender"),
+        F.min("customer_age").alias("age"),
+        F.min("customer_gender").alias("gender"),
     )
 
 
@@ -138,8 +138,9 @@ def trigger_flag_model(spark, folder, training_end=TRAINING_END) -> DataFrame:
     labels = model.stages[-2].labels
     scored = model.transform(data.where(F.col("first_day") > F.lit(cut)))
     back = IndexToString(inputCol="prediction", outputCol="predicted_flag", labels=labels)
-    return back.transform(scored).select(
-        F.col("ref").alias("curr_rating_ref_i"), "curr_rating_value", "predicted_flag"
+    # The prediction depends on ref and level only, so rows that differ in the flag agree.
+    return back.transform(scored).groupBy(F.col("ref").alias("curr_rating_ref_i"), "curr_rating_value").agg(
+        F.min("predicted_flag").alias("predicted_flag")
     )
 
 
@@ -227,7 +228,7 @@ def customer_segments(spark, folder, k=4) -> DataFrame:
     order = clustered.groupBy("cluster").agg(F.avg("p_rank").alias("_r"))
     w = Window.orderBy("_r", "cluster")
     ranks = order.withColumn("segment", (F.row_number().over(w) - 1).cast("int"))
-    out = clustered.join(ranks.select("cluster", "segment"), "cluster")
+    out = clustered.join(F.broadcast(ranks.select("cluster", "segment")), "cluster")  # k rows
     return out.select(
         "customer_id", "segment", F.col("p_rank").alias("mean_level_rank"), F.col("p_score").alias("mean_score"),
         F.col("p_violation").alias("mean_violation"), F.col("p_ratings").alias("ratings"),
@@ -244,7 +245,7 @@ def score_anomalies(spark, folder, threshold=3.5) -> DataFrame:
         F.percentile_approx("score", 0.5, 10000).alias("_ms"),
         F.percentile_approx("traffic_violation_score", 0.5, 10000).alias("_mv"),
     )
-    dev = j.join(med, "level").groupBy("level").agg(
+    dev = j.join(F.broadcast(med), "level").groupBy("level").agg(
         F.percentile_approx(F.abs(F.col("score") - F.col("_ms")), 0.5, 10000).alias("_ds"),
         F.percentile_approx(F.abs(F.col("traffic_violation_score") - F.col("_mv")), 0.5, 10000).alias("_dv"),
         F.first("_ms").alias("_ms"),
@@ -253,19 +254,19 @@ def score_anomalies(spark, folder, threshold=3.5) -> DataFrame:
     # 1.4826 * MAD estimates the standard deviation of normal data.
     z_s = (F.col("score") - F.col("_ms")) / (F.greatest(F.col("_ds"), F.lit(0.01)) * 1.4826)
     z_v = (F.col("traffic_violation_score") - F.col("_mv")) / (F.greatest(F.col("_dv"), F.lit(0.5)) * 1.4826)
-    scored = j.join(dev, "level").select(
+    scored = j.join(F.broadcast(dev), "level").select(
         "curr_rating_ref_i", "level", "score", "traffic_violation_score", "load_timestamp",
         z_s.alias("score_z"), z_v.alias("violation_z"),
     )
     return scored.where((F.abs("score_z") > threshold) | (F.abs("violation_z") > threshold))
 
 
-def delta_volume_forecast(spark, folder, horizon=7, history_days=14,
+def delta_volume_forecast(spark, folder, horizon=7,
                           first=CAPTURE_START, last=CAPTURE_END) -> DataFrame:
     """Forecast the next ``horizon`` days of new and existing customers in the delta.
 
-    Per series, a least-squares line over the last ``history_days`` run days, leaving out the
-    initial day and any day right after a day without snapshot (those re-emit everyone). The
+    Per series, a least-squares line over all run days, leaving out the initial day, days without
+    snapshot (they have no delta) and the days right after those (they re-emit everyone). The
     daily counts are one grouped aggregate; the fit is ``regr_slope``/``regr_intercept``.
     """
     d = backfill_delta(spark, folder, first, last)
@@ -279,9 +280,9 @@ def delta_volume_forecast(spark, folder, horizon=7, history_days=14,
     series = full.join(daily, ["run_day", "Customer_type"], "left").fillna(0, subset=["n"])
     prev_missing = spine.select("run_day").join(
         snap_days.select(F.date_add("sd", 1).alias("run_day")), "run_day", "left_anti"
-    ).withColumn("_skip", F.lit(True))
+    ).union(spine.join(snap_days, spine["run_day"] == snap_days["sd"], "left_anti")).distinct().withColumn("_skip", F.lit(True))
     series = series.join(prev_missing, "run_day", "left").where(
-        F.col("_skip").isNull() & (F.col("run_day") > F.lit(a)) & (F.col("run_day") > F.lit(z - dt.timedelta(days=history_days)))
+        F.col("_skip").isNull() & (F.col("run_day") > F.lit(a))
     )
     t = F.datediff("run_day", F.lit(z)).cast("double")
     fit = series.groupBy("Customer_type").agg(

@@ -187,24 +187,35 @@ def _history_store(spark, folder, day):
 def _history_lookup(spark, folder, day, ref_col):
     d = as_date(day)
     store = _history_store(spark, folder, d)
-    refs = store.read("delta", d, d).select(F.col(ref_col).alias("_ref")).where("_ref IS NOT NULL").distinct()
+    rows = store.read("delta", d, d).select(
+        F.col("customer_id").alias("delta_customer_id"), F.col("curr_rating_ref_i").alias("delta_ref"), F.col(ref_col).alias("_ref")
+    )
+    hist = store.read("evidence", CAPTURE_START, d)
+    return rows.join(hist, hist["curr_rating_ref_i"] == rows["_ref"]).drop("_ref")
+
+
+def _evidence_of(spark, folder, day, ref_col):
+    """The evidence rows alone, each once however many delta rows share its ref."""
+    d = as_date(day)
+    store = _history_store(spark, folder, d)
+    refs = store.read("delta", d, d).select(F.col(ref_col).alias("_ref")).where("_ref IS NOT NULL")
     hist = store.read("evidence", CAPTURE_START, d)
     return hist.join(refs, hist["curr_rating_ref_i"] == refs["_ref"], "left_semi")
 
 
 def current_evidence_join(spark, folder, day=RUN_DAY) -> DataFrame:
-    """Stored evidence (days up to the run day) of the refs the day's delta rates now."""
+    """Each delta row of the day beside every stored evidence row (days up to the run day) of its current ref."""
     return _history_lookup(spark, folder, day, "curr_rating_ref_i")
 
 
 def previous_evidence_join(spark, folder, day=RUN_DAY) -> DataFrame:
-    """Stored evidence (days up to the run day) of the delta rows' previous refs."""
+    """Each delta row of the day beside every stored evidence row (days up to the run day) of its previous ref."""
     return _history_lookup(spark, folder, day, "prev_rating_ref_i")
 
 
 def nest_current(spark, folder, day=RUN_DAY) -> DataFrame:
     """Per current ref of the day's delta: the sorted array of its evidence elements."""
-    ev = current_evidence_join(spark, folder, day)
+    ev = _evidence_of(spark, folder, day, "curr_rating_ref_i")
     el = F.struct(
         F.col("customer_id").alias("CaseCustomer"), F.col("evaluation_type_code").alias("CaseTypeCode"),
         F.col("evaluation_code").alias("CaseCode"), F.col("evaluation_value").alias("CaseValue"),
@@ -215,7 +226,7 @@ def nest_current(spark, folder, day=RUN_DAY) -> DataFrame:
 def nest_previous(spark, folder, day=RUN_DAY) -> DataFrame:
     """Per previous ref of the day's delta: the sorted array of its evidence elements, with
     Previous-prefixed field names."""
-    ev = previous_evidence_join(spark, folder, day)
+    ev = _evidence_of(spark, folder, day, "prev_rating_ref_i")
     el = F.struct(
         F.col("customer_id").alias("PreviousCaseCustomer"), F.col("evaluation_type_code").alias("PreviousCaseTypeCode"),
         F.col("evaluation_code").alias("PreviousCaseCode"), F.col("evaluation_value").alias("PreviousCaseValue"),

@@ -228,7 +228,7 @@ def snapshot_change_log(spark, folder) -> DataFrame:
     days = t.select("d").distinct()
     # Next present load day of each day: a window over the distinct days only (calendar-sized).
     nxt = days.withColumn("_next", F.lead("d").over(Window.orderBy("d")))
-    prev = t.join(nxt, "d").where(F.col("_next").isNotNull()).select(
+    prev = t.join(F.broadcast(nxt), "d").where(F.col("_next").isNotNull()).select(
         F.col("_next").alias("_pd"), *[F.col(c).alias(f"_p_{c}") for c in cols]
     )
     cond = F.col("d") == F.col("_pd")

@@ -149,6 +149,7 @@ class DayStore:
                 self._write_empty(table, d)
         (
             df.select(*schema.fieldNames())
+            .hint("rebalance", *schemas.PARTITION_COLUMNS)  # a few files per day, however many tasks
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*schemas.PARTITION_COLUMNS)

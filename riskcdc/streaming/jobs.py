@@ -4,7 +4,7 @@ The feeds arrive as streams of rows in roughly load-time order, at most ``latene
 latest load time seen. Jobs that need whole days (change capture, which compares a day's full
 snapshot with the day before) stage every micro-batch and, once the watermark has closed a day,
 compute that day with the same batch plans as the stored runs -- so the streamed store equals
-the backfill. Row-local work (deduplication, parsing) runs as plain streaming operators.
+the backfill. Other results per load day are recomputed for the days that a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from riskcdc.plans import runs
 from riskcdc.sources.feeds import parse_lines
 from riskcdc.sources.store import DayStore
 from riskcdc.sources.tables import RatingFeeds
-from riskcdc.streaming.staging import Staging, batch_extent, closed_through, utc_day
+from riskcdc.streaming.staging import Staging, closed_through, utc_day
 
 ONE_DAY = dt.timedelta(days=1)
 DEFAULT_LATENESS = dt.timedelta(days=1)
@@ -79,9 +79,11 @@ class CaptureHandler:
             flags=self.staging.read("flags", schemas.FLAGS, first, last),
         )
 
-    def _closed(self, max_ts):
-        d = closed_through(max_ts, self.lateness)
-        return None if d is None else min(d, self.last)
+    def _closed(self, latest: dict):
+        """The last day that every feed has passed; a feed not seen yet holds all days open."""
+        if any(latest.get(feed) is None for feed in self.streamed):
+            return None
+        return min(closed_through(min(latest[feed] for feed in self.streamed), self.lateness), self.last)
 
     def _run(self, first, last):
         first = max(first, self.initial)
@@ -94,26 +96,23 @@ class CaptureHandler:
         ).collect()
         if not extents:
             return
-        mx = max(r["mx"] for r in extents if r["mx"] is not None)
-        mn = min(r["mn"] for r in extents if r["mn"] is not None)
         for feed in (r["_feed"] for r in extents):
             rows = batch.where(F.col("_feed") == feed).select(*FEED_SCHEMAS[feed].fieldNames())
             self.staging.stage(feed, rows, batch_id)
-        prev = self.staging.max_before(batch_id)
-        self.staging.record(batch_id, mx, mn)
-        done_before = self._closed(prev)
-        done_now = self._closed(mx if prev is None else max(prev, mx))
+        prev = self.staging.latest_before(batch_id)
+        self.staging.record(batch_id, [(r["_feed"], r["mx"], r["mn"]) for r in extents])
+        done_before, done_now = self._closed(prev), self._closed(self.staging.latest_before(batch_id + 1))
         if done_now is None:
             return
         start = self.initial if done_before is None else done_before + ONE_DAY
-        late_day = utc_day(mn)
-        if done_before is not None and late_day <= done_before:
+        late_day = min((utc_day(r["mn"]) for r in extents if r["mn"] is not None), default=None)
+        if done_before is not None and late_day is not None and late_day <= done_before:
             start = late_day
         self._run(start, done_now)
 
     def finish(self) -> None:
         """At the end of the stream every remaining day up to the last run day is closed."""
-        done = self._closed(self.staging.max_all())
+        done = self._closed(self.staging.latest_before())
         start = self.initial if done is None else done + ONE_DAY
         self._run(start, self.last)
 
@@ -139,32 +138,38 @@ def capture_stream(
     return handler.store
 
 
-class LevelCountsHandler:
-    """Recount the load days a micro-batch touched, from all staged rows of those days."""
+class DayHandler:
+    """Keeps a result per load day current: each micro-batch recomputes the days it touched.
 
-    def __init__(self, spark, root):
-        self.spark = spark
+    ``result`` turns all staged rows of some days (with their ``load_day``) into result rows, again
+    with ``load_day``. Late rows count like others, and a batch that runs again changes nothing.
+    """
+
+    def __init__(self, spark, root, feed, schema, result):
         self.staging = Staging(spark, f"{root}/staging")
-        self.out = f"{root}/counts"
+        self.feed, self.schema, self.result, self.out = feed, schema, result, f"{root}/days"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select(load_day("load_timestamp")).distinct().collect()]
         if not days:
             return
-        self.staging.stage("snapshots", batch, batch_id)
-        s = self.staging.read("snapshots", schemas.RATINGS, min(days), max(days))
-        counts = (
-            s.withColumn("load_day", load_day("load_timestamp"))
-            .where(F.col("load_day").isin(days))
-            .groupBy("curr_rating_value", "load_day")
-            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("customer_id").alias("customers"))
-            .select("curr_rating_value", "rows", "customers", "load_day")
-        )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        self.staging.stage(self.feed, batch, batch_id)
+        known = [d for d in days if d is not None]
+        rows = self.staging.read(self.feed, self.schema, *((min(known), max(known)) if known and len(known) == len(days) else ()))
+        rows = rows.withColumn("load_day", load_day("load_timestamp"))
+        touched = F.col("load_day").isin(known) | (F.col("load_day").isNull() if len(known) < len(days) else F.lit(False))
+        self.result(rows.where(touched)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "load_day"
         ).parquet(self.out)
 
 
+def _level_counts(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy("curr_rating_value", "load_day")
+    return counts.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("customer_id").alias("customers")).select(
+        "curr_rating_value", "rows", "customers", "load_day"
+    )
+
+
 LEVEL_COUNTS = T.StructType(
     [
         T.StructField("curr_rating_value", T.StringType()),
@@ -178,31 +183,18 @@ LEVEL_COUNTS = T.StructType(
 def level_counts_stream(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
     """Per load day and rating value: rows and distinct customers, kept current as the
     snapshot stream arrives (each batch recounts only the days it touched)."""
-    _run_available(snapshots, LevelCountsHandler(spark, root), f"{root}/checkpoint")
-    return spark.read.schema(LEVEL_COUNTS).parquet(f"{root}/counts").select(
+    _run_available(snapshots, DayHandler(spark, root, "snapshots", schemas.RATINGS, _level_counts), f"{root}/checkpoint")
+    return spark.read.schema(LEVEL_COUNTS).parquet(f"{root}/days").select(
         "load_day", "curr_rating_value", "rows", "customers"
     )
 
 
-def dedup_factors_stream(
-    spark: SparkSession, factors: DataFrame, root: str, lateness: dt.timedelta = DEFAULT_LATENESS
-) -> DataFrame:
-    """Each distinct factor row once: streaming deduplication on all columns, with state kept
-    for ``lateness`` behind the latest load time (repeats arrive within it). The Parquet file
-    sink commits each batch exactly once through its metadata log."""
-    margin = lateness + dt.timedelta(hours=2)
-    delay = f"{int(margin.total_seconds())} seconds"
-    deduped = factors.withWatermark("load_timestamp", delay).dropDuplicates(schemas.FACTORS.fieldNames())
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("path", f"{root}/factors")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(schemas.FACTORS).parquet(f"{root}/factors")
+def dedup_factors_stream(spark: SparkSession, factors: DataFrame, root: str) -> DataFrame:
+    """Each distinct factor row once, however late it or its repeats arrive: equal rows have one
+    load day, and the days a batch touches are de-duplicated again with their stored rows."""
+    handler = DayHandler(spark, root, "factors", schemas.FACTORS, lambda rows: rows.distinct())
+    _run_available(factors, handler, f"{root}/checkpoint")
+    return spark.read.schema(schemas.FACTORS).option("basePath", f"{root}/days").parquet(f"{root}/days").select(*schemas.FACTORS.fieldNames())
 
 
 class QuarantineHandler:
@@ -210,7 +202,7 @@ class QuarantineHandler:
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch={batch_id:012d}"
+        tag = f"batch-{batch_id:012d}"  # no "=": a plain read adds no column
         bad_parts = []
         for feed in ("ratings", "factors", "flags"):
             parsed = parse_lines(batch.where(F.col("feed") == feed), feed)
@@ -265,66 +257,17 @@ def high_volume_accounts(factors: DataFrame, min_rows: int = 20, min_share: floa
     return out.select("window_start", "customer_id", "rows", "window_rows", "refs")
 
 
-class HighVolumeHandler:
-    """Stage factor rows; when the watermark closes hours, evaluate exactly those hours."""
-
-    def __init__(self, spark, root, lateness, min_rows, min_share):
-        self.staging = Staging(spark, f"{root}/staging")
-        self.root = root
-        self.lateness = lateness
-        self.min_rows, self.min_share = min_rows, min_share
-
-    def _closed_hour(self, max_ts):
-        if max_ts is None:
-            return None
-        if max_ts.tzinfo is None:
-            max_ts = max_ts.astimezone(dt.timezone.utc)
-        w = max_ts.astimezone(dt.timezone.utc) - self.lateness
-        return w.replace(minute=0, second=0, microsecond=0)
-
-    def _emit(self, lo, hi, tag):
-        """Evaluate hours starting in [lo, hi) (None: unbounded on that side)."""
-        f = self.staging.read(
-            "factors",
-            schemas.FACTORS,
-            None if lo is None else lo.date(),
-            None if hi is None else hi.date(),
-        )
-        if hi is not None:
-            f = f.where(F.col("load_timestamp") < F.lit(hi))
-        if lo is not None:
-            f = f.where(F.col("load_timestamp") >= F.lit(lo))
-        alerts = high_volume_accounts(f, self.min_rows, self.min_share)
-        alerts.write.mode("overwrite").parquet(f"{self.root}/alerts/{tag}")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        mx, mn = batch_extent(batch)
-        if mx is None:
-            return
-        self.staging.stage("factors", batch, batch_id)
-        prev = self.staging.max_before(batch_id)
-        self.staging.record(batch_id, mx, mn)
-        lo = self._closed_hour(prev)
-        hi = self._closed_hour(mx if prev is None else max(prev, mx))
-        if hi is not None and (lo is None or hi > lo):
-            self._emit(lo, hi, f"batch={batch_id:012d}")
-
-    def finish(self) -> None:
-        lo = self._closed_hour(self.staging.max_all())
-        self._emit(lo, None, "final")
-
-
 def high_volume_stream(
-    spark: SparkSession,
-    factors: DataFrame,
-    root: str,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
-    min_rows: int = 20,
-    min_share: float = 0.05,
+    spark: SparkSession, factors: DataFrame, root: str, min_rows: int = 20, min_share: float = 0.05
 ) -> DataFrame:
-    """Alerts on accounts with abnormally many factor rows in an hour, each hour evaluated
-    once, when no more of its rows can arrive."""
-    handler = HighVolumeHandler(spark, root, lateness, min_rows, min_share)
-    _run_available(factors, handler, f"{root}/checkpoint")
-    handler.finish()
-    return spark.read.schema(HIGH_VOLUME).option("recursiveFileLookup", "true").parquet(f"{root}/alerts")
+    """Alerts on accounts with abnormally many factor rows in an hour, corrected when late rows
+    of the hour arrive."""
+
+    def alerts(rows: DataFrame) -> DataFrame:
+        found = high_volume_accounts(rows, min_rows, min_share).withColumn("load_day", load_day("window_start"))
+        # A row without hour for every day, so that a day that lost its last alert is replaced too.
+        days = rows.select("load_day").distinct()
+        return found.unionByName(days, allowMissingColumns=True)
+
+    _run_available(factors, DayHandler(spark, root, "factors", schemas.FACTORS, alerts), f"{root}/checkpoint")
+    return spark.read.schema(HIGH_VOLUME).parquet(f"{root}/days").where("window_start is not null")

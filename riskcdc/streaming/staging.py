@@ -20,6 +20,7 @@ from riskcdc.functions.days import load_day
 PROGRESS = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
+        T.StructField("feed", T.StringType()),
         T.StructField("max_ts", T.TimestampType()),
         T.StructField("min_ts", T.TimestampType()),
     ]
@@ -67,26 +68,22 @@ class Staging:
             df = df.where(F.col("load_day") <= F.lit(last))
         return df.select(*schema.fieldNames())
 
-    def record(self, batch_id: int, max_ts, min_ts) -> None:
-        """Remember a batch's event-time extent (one row per batch)."""
-        self.spark.createDataFrame([(batch_id, max_ts, min_ts)], PROGRESS).write.mode("overwrite").parquet(
-            f"{self.root}/_progress/batch={batch_id:012d}"
-        )
+    def record(self, batch_id: int, extents: list[tuple]) -> None:
+        """Remember a batch's event times: (feed, greatest, least) for every feed in it."""
+        rows = [(batch_id, *e) for e in extents]
+        self.spark.createDataFrame(rows, PROGRESS).write.mode("overwrite").parquet(f"{self.root}/_progress/batch={batch_id:012d}")
 
-    def max_before(self, batch_id: int):
-        """Greatest event time of all batches before ``batch_id`` (None if none)."""
+    def latest_before(self, batch_id: int = 1 << 62) -> dict:
+        """Greatest event time of each feed in all batches before ``batch_id``."""
         try:
             p = self.spark.read.schema(PROGRESS).option("recursiveFileLookup", "true").parquet(
                 f"{self.root}/_progress"
             )
         except AnalysisException as e:
             if _missing(e):
-                return None
+                return {}
             raise
-        return p.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
-
-    def max_all(self):
-        return self.max_before(1 << 62)
+        return dict(p.where(F.col("batch_id") < batch_id).groupBy("feed").agg(F.max("max_ts")).collect())
 
 
 def utc_day(ts) -> dt.date | None:
@@ -106,9 +103,3 @@ def closed_through(max_ts, lateness: dt.timedelta) -> dt.date | None:
         max_ts = max_ts.astimezone(dt.timezone.utc)
     watermark = max_ts.astimezone(dt.timezone.utc) - lateness
     return watermark.date() - dt.timedelta(days=1)
-
-
-def batch_extent(df: DataFrame, ts_col: str = "load_timestamp"):
-    """(max, min) event time of a micro-batch, in one small aggregate."""
-    row = df.agg(F.max(ts_col).alias("mx"), F.min(ts_col).alias("mn")).first()
-    return row["mx"], row["mn"]

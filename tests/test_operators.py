@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskcdc.operators.graph import connected_components, follow_to_root
+from riskcdc.operators.graph import connected_components, follow_to_root, linked_components
 from riskcdc.operators.keyed import asof_latest, top_k
 from riskcdc.operators.markov import cesaro_limit, transition_matrix
 from riskcdc.operators.rows import latest_by, repeat_rows
@@ -122,3 +122,15 @@ def test_latest_by_treats_null_as_lowest(spark):
 def test_repeat_rows(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 1)], "x string, n long")
     assert sorted(r["x"] for r in repeat_rows(df, "n").collect()) == ["a", "a", "a", "c"]
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.createDataFrame([(i, i // 2) for i in range(1, 50)] + [(100 + i, 101 + i) for i in range(300)] + [(None, 7)], "a long, b long")
+    got = {r["node"]: r["component"] for r in linked_components(links).collect()}
+    assert got == {i: 0 for i in range(50)} | {i: 100 for i in range(100, 401)}
+
+
+def test_average_of_a_chain_with_two_closed_classes():
+    p = np.array([[0.2, 0.5, 0.3, 0.0], [0.0, 0.9, 0.0, 0.1], [0.0, 0.0, 1.0, 0.0], [0.0, 0.4, 0.0, 0.6]])
+    limit = cesaro_limit(p, np.array([1.0, 0.0, 0.0, 0.0]))
+    assert np.abs(limit - [0, 0.625 * 0.8, 0.375, 0.625 * 0.2]).max() < 1e-9

@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from riskcdc import schemas
 from riskcdc.plans import runs
@@ -108,3 +109,30 @@ def test_dedup_stream_keeps_each_distinct_row_once(spark, scratch_dir):
     stream = jobs.parquet_stream(spark, f"{scratch_dir}/in/*", schemas.FACTORS)
     out = jobs.dedup_factors_stream(spark, stream, f"{scratch_dir}/job")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, spark.createDataFrame(facts, schemas.FACTORS).collect()))
+
+
+def _factor(customer, ref, at):
+    return (customer, ref, "PRODUCT", "P1", "x", at, at.year, at.month, at.day)
+
+
+def test_late_rows_are_kept_and_counted(spark, scratch_dir):
+    """Half of an invented account's rows of an hour arrive six days late, some of them twice."""
+    hour = dt.datetime(2025, 3, 2, 10, tzinfo=dt.timezone.utc)
+    early = [_factor("1", f"r{i}", hour) for i in range(15)]
+    later = [_factor("2", "z", hour + dt.timedelta(days=6))]
+    late = [_factor("1", f"r{i}", hour) for i in range(10, 30)]
+    os.makedirs(f"{scratch_dir}/in")
+    for n, rows in enumerate((early, later, late)):
+        spark.createDataFrame(rows, schemas.FACTORS).coalesce(1).write.parquet(f"{scratch_dir}/in/{n}")
+    stream = lambda: jobs.parquet_stream(spark, f"{scratch_dir}/in/*", schemas.FACTORS)
+    once = jobs.dedup_factors_stream(spark, stream(), f"{scratch_dir}/dedup")
+    assert sorted(r["ure_rating_ref_i"] for r in once.collect()) == sorted([f"r{i}" for i in range(30)] + ["z"])
+    alerts = jobs.high_volume_stream(spark, stream(), f"{scratch_dir}/alerts").collect()
+    assert [(r["customer_id"], r["rows"], r["refs"]) for r in alerts] == [("1", 35, 30)]
+
+
+def test_days_stay_open_until_every_feed_has_passed_them(spark, scratch_dir):
+    day = dt.datetime(2025, 3, 10, 12, tzinfo=dt.timezone.utc)
+    handler = jobs.CaptureHandler(spark, scratch_dir, ["snapshots", "factors"], "2025-03-01", "2025-03-30", (), dt.timedelta(days=1))
+    assert handler._closed({"snapshots": day}) is None
+    assert handler._closed({"snapshots": day, "factors": day - dt.timedelta(days=3)}) == dt.date(2025, 3, 5)
