@@ -156,7 +156,14 @@ def _similar(blocks: DataFrame, similarity: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            links: list[tuple[int, int]] = []
             for block in batch.column(0).to_pylist():
+                if len(block) == 2:  # by far the most
+                    one, two = (set(np.frombuffer(v["shingles"], np.uint32).tolist()) for v in block)
+                    common = len(one & two)
+                    if common >= similarity * (len(one) + len(two) - common) - 1e-4:
+                        links.append((block[0]["content"], block[1]["content"]))
+                    continue
                 names = np.array([v["content"] for v in block])
                 shingles = np.frombuffer(b"".join(v["shingles"] for v in block), np.uint32).reshape(len(names), -1)
                 flat, column = np.unique(shingles, return_inverse=True)
@@ -172,7 +179,8 @@ def _similar(blocks: DataFrame, similarity: float) -> DataFrame:
                     np.minimum.at(label, a, label[b])
                     label = label[label]
                 moved = np.flatnonzero(label != np.arange(len(names)))
-                yield pa.RecordBatch.from_pydict({"a": names[moved], "b": names[label[moved]]})
+                links += zip(names[moved].tolist(), names[label[moved]].tolist(), strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     return blocks.mapInArrow(compare, "a long, b long")
 

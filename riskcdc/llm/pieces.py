@@ -19,8 +19,8 @@ _CUT = re.compile(r" (?=\S)")
 class PieceMemo:
     """Joins the encoded pieces of texts; ``encode`` turns new pieces into bytes of ids.
 
-    The memo is emptied when it holds more than ``limit`` pieces, which bounds its memory and
-    changes no result.
+    When the memo holds more than ``limit`` pieces, only those of the texts at hand stay. That
+    bounds its memory (about 200 bytes a piece) and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 200_000):
@@ -30,9 +30,10 @@ class PieceMemo:
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The bytes of ids of each text; a null text is empty."""
         cut = [self._cut(x) for x in texts]
+        pieces = set().union(*cut)
         if len(self.known) > self.limit:
-            self.known = {}
-        new = list(set().union(*cut).difference(self.known))
+            self.known = {x: self.known[x] for x in pieces if x in self.known}
+        new = list(pieces.difference(self.known))
         # A cut takes the space that leads the next piece. Only a text's first piece has lost
         # none; it is marked by a leading space, which no other piece has.
         whole = [x[1:] if x[:1] == " " else " " + x for x in new]

@@ -79,7 +79,7 @@ def _memo(tokenizer: str) -> PieceMemo:
         found = model.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(x.ids, "<u2").tobytes() for x in found]
 
-    return PieceMemo(encode)
+    return PieceMemo(encode, limit=900_000)  # the library takes microseconds a word
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer: str, text_col="text", id_col="doc_id") -> DataFrame:
