@@ -270,4 +270,5 @@ def high_volume_stream(
         return found.unionByName(days, allowMissingColumns=True)
 
     _run_available(factors, DayHandler(spark, root, "factors", schemas.FACTORS, alerts), f"{root}/checkpoint")
-    return spark.read.schema(HIGH_VOLUME).parquet(f"{root}/days").where("window_start is not null")
+    found = spark.read.schema(HIGH_VOLUME).parquet(f"{root}/days").where("window_start is not null")
+    return found.select(*HIGH_VOLUME.fieldNames())
