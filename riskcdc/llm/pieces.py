@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain, filterfalse
 
 #: A space before another white space character; such texts need the exact (slower) cut.
 _RUN = re.compile(r" \s")
@@ -30,10 +31,9 @@ class PieceMemo:
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """The bytes of ids of each text; a null text is empty."""
         cut = [self._cut(x) for x in texts]
-        pieces = set().union(*cut)
         if len(self.known) > self.limit:
-            self.known = {x: self.known[x] for x in pieces if x in self.known}
-        new = list(pieces.difference(self.known))
+            self.known = {x: self.known[x] for x in chain.from_iterable(cut) if x in self.known}
+        new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(cut))))
         # A cut takes the space that leads the next piece. Only a text's first piece has lost
         # none; it is marked by a leading space, which no other piece has.
         whole = [x[1:] if x[:1] == " " else " " + x for x in new]

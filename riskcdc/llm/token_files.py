@@ -20,6 +20,7 @@ named in the index, which Spark commits, count.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -37,6 +38,7 @@ from riskcdc.llm.pieces import PieceMemo, in_slices
 from riskcdc.session import new_work_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+_WORD = re.compile(r" ?\S+")
 #: The id that ends every document.
 END = 0
 INDEX_SCHEMA = "file string, part int, offset long, length long, doc_id long, n_tokens long"
@@ -75,9 +77,26 @@ def _memo(tokenizer: str) -> PieceMemo:
     if model.get_vocab_size() > 1 << 16:
         raise ValueError("the records hold ids of 16 bits")
 
+    def encode_each(pieces: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u2").tobytes() for x in model.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    line_end = np.frombuffer(encode_each(["\n"])[0], "<u2")
+
     def encode(pieces: list[str]) -> list[bytes]:
-        found = model.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u2").tobytes() for x in found]
+        """Words are encoded as lines of longer texts, which takes less time than a text for each.
+
+        A line end is a match of its own before and after a word, so the ids between two of them
+        are the word's. Pieces with further white space are encoded one by one.
+        """
+        words = [x for x in pieces if _WORD.fullmatch(x)]
+        found = []
+        for ids in encode_each(["\n".join([*words[i : i + 100], ""]) for i in range(0, len(words), 100)]):
+            ends = (np.flatnonzero(np.frombuffer(ids, "<u2") == line_end) * 2).tolist()
+            found += [ids[a:b] for a, b in zip([0, *(e + 2 for e in ends[:-1])], ends, strict=True)]
+        known = dict(zip(words, found, strict=True))
+        others = [x for x in pieces if x not in known]
+        known.update(zip(others, encode_each(others), strict=True))
+        return [known[x] for x in pieces]
 
     return PieceMemo(encode, limit=900_000)  # the library takes microseconds a word
 
