@@ -35,74 +35,22 @@ def asof_latest(
     """For every event row, the greatest ``candidate_value`` (a struct led by the candidate's
     time) among candidates with the same ``by`` key and time not after the event's time.
 
-    Exact, and without emitting candidate/event pairs: the lookup splits on the UTC day.
-    * Within a day, events and candidates of one ``(key, day)`` are merged in time order and a
-      running maximum carries the latest candidate forward (candidates sort before events at
-      equal times, so "not after" holds).
-    * Across days, each key's best candidate of each day is reduced to one row, and a running
-      maximum over the key's days gives the best candidate of all earlier days.
-    Both windows partition by ``(key, day)`` or run over one row per key and day, so a key with
-    a huge share of rows is still split by day.
+    Exact, and without emitting candidate/event pairs. Repeated candidates are reduced to one per
+    key and time. Each event then meets two arrays: the candidates of its own UTC day and the
+    best one of each day of its key. Both come by left joins on the events, which adaptive
+    execution splits where a key has a huge share of them, so no task must hold all events of a
+    key or order them.
     """
-    ev = events.withColumn("_day", load_day(event_time))
-    cand = candidates.select(
-        F.col(by).alias("_by"),
-        load_day(candidate_time).alias("_day"),
-        F.col(candidate_time).alias("_t"),
-        candidate_value.alias("_c"),
-    )
-    # Same-day lookup: merge, order by time with candidates first, carry the maximum.
-    ev_side = ev.select(
-        "*",
-        F.col(by).alias("_by"),
-        F.col(event_time).alias("_t"),
-        F.lit(1).alias("_tag"),
-        F.lit(None).cast(cand.schema["_c"].dataType).alias("_c"),
-    )
-    cand_side = cand.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ev.schema.fields if f.name != "_day"],
-        "_day",
-        "_by",
-        "_t",
-        F.lit(0).alias("_tag"),
-        "_c",
-    ).select(*ev_side.columns)
-    merged = ev_side.unionByName(cand_side)
-    w = (
-        Window.partitionBy("_by", "_day")
-        .orderBy("_t", "_tag")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    same_day = (
-        merged.withColumn("_same", F.max("_c").over(w))
-        .where(F.col("_tag") == 1)
-        .drop("_c", "_tag", "_t")
-    )
-    # Earlier days: best candidate per (key, day), running max over the key's days, then the
-    # value of the latest day strictly before the event's day.
-    daily = cand.groupBy("_by", "_day").agg(F.max("_c").alias("_daybest"))
-    wd = Window.partitionBy("_by").orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    upto = daily.withColumn("_upto", F.max("_daybest").over(wd)).select(
-        F.col("_by").alias("_pby"), F.col("_day").alias("_pday"), "_upto"
-    )
-    need = same_day.select(F.col("_by").alias("_nby"), F.col("_day").alias("_nday")).distinct()
-    # Lookups sort before the same day's candidates, so only strictly earlier days count.
-    need_tag = need.select(
-        F.col("_nby").alias("_pby"),
-        F.col("_nday").alias("_pday"),
-        F.lit(None).cast(upto.schema["_upto"].dataType).alias("_upto"),
-        F.lit(0).alias("_k"),
-    )
-    both = upto.withColumn("_k", F.lit(1)).unionByName(need_tag)
-    wp = Window.partitionBy("_pby").orderBy("_pday", "_k").rowsBetween(Window.unboundedPreceding, -1)
-    prior = (
-        both.withColumn("_prior", F.max("_upto").over(wp))
-        .where(F.col("_k") == 0)
-        .select("_pby", "_pday", "_prior")
-    )
-    out = same_day.join(
-        prior, (F.col("_by") == F.col("_pby")) & (F.col("_day") == F.col("_pday")), "left"
-    )
-    return out.withColumn(out_col, F.greatest(F.col("_same"), F.col("_prior"))).drop(
-        "_same", "_prior", "_pby", "_pday", "_by", "_day"
-    )
+    time = F.col(candidate_time)
+    cand = candidates.groupBy(F.col(by).alias("_by"), time.alias("_t")).agg(F.max(candidate_value).alias("_c"))
+    days = (
+        cand.groupBy("_by", load_day("_t").alias("_cday"))
+        .agg(F.collect_list(F.struct("_t", "_c")).alias("_today"), F.max("_c").alias("_best"))
+    )
+    keys = days.groupBy(F.col("_by").alias("_key")).agg(F.collect_list(F.struct("_cday", "_best")).alias("_days"))
+    day = load_day(event_time)
+    out = events.join(days, (F.col(by) == F.col("_by")) & (day == F.col("_cday")), "left")
+    out = out.join(keys, F.col(by) == F.col("_key"), "left")
+    same_day = F.transform(F.filter("_today", lambda x: x["_t"] <= F.col(event_time)), lambda x: x["_c"])
+    earlier = F.transform(F.filter("_days", lambda x: x["_cday"] < day), lambda x: x["_best"])
+    return out.select(*events.columns, F.coalesce(F.array_max(same_day), F.array_max(earlier)).alias(out_col))

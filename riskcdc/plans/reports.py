@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskcdc import schemas
-from riskcdc.functions.days import as_date, audit_date, in_days, load_day
+from riskcdc.functions.days import as_date, audit_date, day_range, in_days, load_day
 from riskcdc.functions.ratings import FLAG_EVIDENCE, LEVELS, is_valid_level, level_rank
 from riskcdc.operators.keyed import asof_latest, top_k
 from riskcdc.operators.markov import cesaro_limit, transition_matrix
 from riskcdc.operators.rows import latest_by, repeat_rows
 from riskcdc.plans import capture
 from riskcdc.plans.calendar import CAPTURE_END, CAPTURE_START
+from riskcdc.session import new_work_dir
 from riskcdc.sources import tables
+from riskcdc.sources.versions import VersionedTable
 
 ONE_DAY = dt.timedelta(days=1)
 
@@ -135,16 +137,32 @@ def evidence_audit_sample(spark, folder, fraction=0.05, seed=20250301,
 # ------------------------------------------------------------------ stored-state merges
 
 
-def current_ratings_upsert(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> DataFrame:
-    """Each customer's current rating after merging every run day's delta by customer id.
+#: Run days whose delta is merged into a stored table at once.
+MERGE_DAYS = 10
+
+
+def _merge_days(spark, folder, table: VersionedTable, merge, first, last, initial_day) -> DataFrame:
+    """Merge the delta of run days ``first``..``last`` into ``table``, block by block."""
+    days, snapshots = day_range(as_date(first), as_date(last)), tables.snapshots(spark, folder)
+    for i in range(0, len(days), MERGE_DAYS):
+        block = days[i : i + MERGE_DAYS]
+        delta = capture.range_delta(snapshots, block[0], block[-1], as_date(initial_day))
+        updates = delta.withColumn("last_run_day", audit_date()).where(F.col("customer_id").isNotNull())
+        table.write(merge(table.read(), updates))
+    return table.read()
+
+
+def current_ratings_upsert(spark, folder, first=CAPTURE_START, last=CAPTURE_END,
+                           initial_day=CAPTURE_START, root: str | None = None) -> DataFrame:
+    """Each customer's current rating: the delta of the given run days merged by customer id into
+    the table stored under ``root`` (a new one by default).
 
     The merge keeps, per customer, the row of the greatest (run day, rating time, ref). That
-    rule is associative, commutative and idempotent, so merging day by day, all days at once,
-    or a day twice gives the same table; the merge itself is one grouped ``max`` with map-side
-    partial aggregation. See :func:`upsert_current` for merging into a stored table.
+    rule is associative, commutative and idempotent, so days may be merged one by one, in
+    blocks or again without changing the result.
     """
-    d = backfill_delta(spark, folder, first, last).where(F.col("customer_id").isNotNull())
-    return upsert_current(None, d.withColumnRenamed("run_day", "last_run_day"))
+    table = VersionedTable(spark, root or new_work_dir(spark, "current-ratings"))
+    return _merge_days(spark, folder, table, upsert_current, first, last, initial_day)
 
 
 CURRENT_COLUMNS = schemas.RATING_COLUMNS + ["Customer_type", "last_run_day"]
@@ -159,30 +177,35 @@ def upsert_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return merged.select(*CURRENT_COLUMNS)
 
 
-def rating_scd2_history(spark, folder, first=CAPTURE_START, last=CAPTURE_END) -> DataFrame:
-    """Versioned rating history per customer with validity intervals, from the daily deltas.
+def rating_scd2_history(spark, folder, first=CAPTURE_START, last=CAPTURE_END,
+                        initial_day=CAPTURE_START, root: str | None = None) -> DataFrame:
+    """Versioned rating history per customer with validity intervals: the delta of the given run
+    days merged into the history stored under ``root`` (a new one by default)."""
+    table = VersionedTable(spark, root or new_work_dir(spark, "rating-history"))
+    return _merge_days(spark, folder, table, merge_history, first, last, initial_day)
+
+
+def merge_history(history: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` (delta rows with ``last_run_day``) into a rating history.
 
     A version is a distinct (customer, ref) pair; it is valid from the first run day it
-    appears in a delta until the next version's start.
+    appears in a delta until the next version's start. A new version closes the one before it;
+    merging a day again changes nothing.
     """
-    d = backfill_delta(spark, folder, first, last).where(F.col("customer_id").isNotNull())
-    first_seen = d.groupBy("customer_id", "curr_rating_ref_i").agg(
-        F.min(
-            F.struct(
-                F.col("run_day"),
-                F.col("curr_rating_timestamp"),
-                *[F.col(c) for c in schemas.DELTA_COLUMNS if c not in ("customer_id", "curr_rating_ref_i", "curr_rating_timestamp")],
-            )
-        ).alias("_f")
-    )
+    keys = ["customer_id", "curr_rating_ref_i"]
+    rest = [c for c in schemas.DELTA_COLUMNS if c not in (*keys, "curr_rating_timestamp")]
+    first_seen = updates.groupBy(*keys).agg(F.min(F.struct("last_run_day", "curr_rating_timestamp", *rest)).alias("_f"))
     v = first_seen.select(
-        "customer_id",
-        "curr_rating_ref_i",
-        F.col("_f.curr_rating_value").alias("curr_rating_value"),
-        F.col("_f.curr_rating_timestamp").alias("curr_rating_timestamp"),
-        F.col("_f.prev_rating_ref_i").alias("prev_rating_ref_i"),
-        F.col("_f.run_day").alias("valid_from"),
-    )
+        *keys,
+        "_f.curr_rating_value",
+        "_f.curr_rating_timestamp",
+        "_f.prev_rating_ref_i",
+        F.col("_f.last_run_day").alias("valid_from"),
+    )
+    if history is not None:
+        both = history.select(*v.columns).unionByName(v)
+        row = F.struct("valid_from", "curr_rating_timestamp", "curr_rating_value", "prev_rating_ref_i")
+        v = both.groupBy(*keys).agg(F.min(row).alias("_f")).select(*keys, *[F.col(f"_f.{c}") for c in v.columns[2:]])
     w = Window.partitionBy("customer_id").orderBy(
         F.col("valid_from"), F.col("curr_rating_timestamp").asc_nulls_first(), F.col("curr_rating_ref_i")
     )

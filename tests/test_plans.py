@@ -75,6 +75,10 @@ def test_no_cartesian_products_or_python_in_plans(spark, small_dir, job):
         assert bad not in text, bad
 
 
+def test_as_of_lookup_orders_no_key(spark, small_dir):
+    assert "Window" not in plan_text(reports.rating_as_of(spark, small_dir))
+
+
 def test_details_build_arrays_once(spark, small_dir, tmp_path):
     root = str(tmp_path / "store")
     capture_jobs.backfill(spark, small_dir, "2025-03-01", "2025-03-03", store_root=root)
