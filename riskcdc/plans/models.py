@@ -146,7 +146,7 @@ def trigger_flag_model(spark, folder, training_end=TRAINING_END) -> DataFrame:
 
 def _customer_ratings(snapshots: DataFrame) -> DataFrame:
     """Distinct valid ratings per customer with their time and first load day, and the next
-    rating's level (NULL for the latest)."""
+    rating's level and first load day (NULL for the latest)."""
     r = (
         snapshots.where(is_valid_level() & F.col("customer_id").isNotNull())
         .groupBy("customer_id", F.col("curr_rating_ref_i").alias("ref"), F.col("curr_rating_value").alias("level"))
@@ -156,15 +156,18 @@ def _customer_ratings(snapshots: DataFrame) -> DataFrame:
         )
     )
     w = Window.partitionBy("customer_id").orderBy(F.col("first_day"), F.col("rated_at"), F.col("ref"))
-    return r.withColumn("next_level", F.lead("level").over(w)).withColumn(
-        "is_latest", F.lead("ref").over(w).isNull()
+    return r.select(
+        "*",
+        F.lead("level").over(w).alias("next_level"),
+        F.lead("first_day").over(w).alias("next_day"),
+        F.lead("ref").over(w).isNull().alias("is_latest"),
     )
 
 
 def escalation_predictor(spark, folder, training_end=TRAINING_END) -> DataFrame:
     """Probability that each customer's latest valid rating is followed by a higher one.
 
-    Trained on consecutive rating pairs whose first rating was loaded up to ``training_end``
+    Trained on consecutive rating pairs that were both loaded up to ``training_end``
     (label: the next level ranks higher); features are the current level and the rating's
     flags. Output: one row per customer with its latest rating.
     """
@@ -172,7 +175,7 @@ def escalation_predictor(spark, folder, training_end=TRAINING_END) -> DataFrame:
     r = _customer_ratings(s).join(flag_features(tables.flags(spark, folder)), "ref", "left")
     nums = ["f_score", "f_violation", "f_rows"] + [f"f_{c}_y" for c in FLAG_COLUMNS]
     r = _impute(r.withColumn("rank", level_rank("level").cast("double")), nums)
-    labelled = r.where(F.col("next_level").isNotNull() & (F.col("first_day") <= F.lit(as_date(training_end))))
+    labelled = r.where(F.col("next_day") <= F.lit(as_date(training_end)))
     labelled = labelled.withColumn("label", (level_rank("next_level") > level_rank("level")).cast("double"))
     assembler = VectorAssembler(inputCols=["rank"] + nums, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
