@@ -5,7 +5,8 @@ paragraph here is a run of ``PARAGRAPH`` words that starts wherever the words th
 at the shingle with the least hash among ``SPACING`` neighbours. Two texts that share
 ``PARAGRAPH + SPACING - 1`` words in a row (51) share at least one such paragraph. Paragraphs with
 an equal MinHash in one of the bands are verified by exact Jaccard similarity of their shingles,
-and connected ones form a group that stays only in its first document.
+and connected ones form a group that stays only in its first document. From there each is followed
+in both directions, word by word, to where its text and that of the first document differ.
 """
 
 from __future__ import annotations
@@ -238,6 +239,87 @@ def _blocks(varied: DataFrame, shingles: DataFrame, similarity: float) -> DataFr
     return small(varied).union(small(finer)).union(pairs)
 
 
+def _equal(one: list[bytes], two: list[bytes], i: int, j: int, step: int) -> int:
+    """How many words in a row are equal from ``one[i]`` and ``two[j]`` on, forwards or backwards."""
+    n = 0
+    while 0 <= i < len(one) and 0 <= j < len(two) and one[i] == two[j]:
+        i, j, n = i + step, j + step, n + 1
+    return n
+
+
+def _common(one: list[bytes], two: list[bytes], start: int, at: int) -> tuple[int, int] | None:
+    """Where the paragraphs at ``start`` and ``at`` have their first shingle in common."""
+    inside = range(PARAGRAPH - SHINGLE + 1)
+    places = {tuple(two[at + k : at + k + SHINGLE]): at + k for k in reversed(inside)}
+    return next(((start + k, places[x]) for k in inside if (x := tuple(one[start + k : start + k + SHINGLE])) in places), None)
+
+
+def whole_spans(words: list[bytes], first: list[bytes], places: list[tuple[int, int]], firsts: dict[int, list[int]]) -> list[tuple[int, int, int, int]]:
+    """What a text shares with the first text of its groups, to the words where they differ.
+
+    ``places``: start and group of each paragraph of ``words``; ``firsts``: the starts in ``first`` by
+    group. Returns first word, end, first word in ``first`` and group. A paragraph that is only linked
+    to the first text by others, and has no shingle in common with it, is returned as it is.
+    """
+    spans, reach = [], {}
+    for start, group in sorted(places):
+        for at in firsts[group]:
+            if reach.get(at - start, 0) >= start + PARAGRAPH:
+                continue  # inside a span that is known
+            i, j = start, at
+            if words[i : i + PARAGRAPH] != first[j : j + PARAGRAPH]:
+                common = _common(words, first, i, j)
+                if common is None:
+                    spans.append((start, start + PARAGRAPH, at, group))
+                    continue
+                i, j = common
+            if reach.get(j - i, 0) > i:
+                continue
+            back, on = _equal(words, first, i - 1, j - 1, -1), _equal(words, first, i, j, 1)
+            reach[j - i] = i + on
+            spans.append((i - back, i + on, j - back, group))
+    return spans
+
+
+def _whole_spans(found: DataFrame, docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """Spans of repeated passages to their real ends, in the copies and in the first documents.
+
+    ``found``: ``id``, ``first_id``, ``group_id`` and ``start`` of every repeated paragraph. Each text meets
+    the first text of its groups in a join, whose crowded keys adaptive execution splits.
+    """
+
+    def split(text: str) -> list[bytes]:
+        return text.encode("utf-8", "replace").translate(_LOWER).split()
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first = None, []
+        for batch in batches:
+            out = []
+            for one, text, starts, groups, first_id, first_text, first_starts, first_groups in zip(*batch.columns, strict=True):
+                firsts: dict[int, list[int]] = {}
+                for at, group in zip(first_starts.as_py(), first_groups.as_py(), strict=True):
+                    firsts.setdefault(group, []).append(at)
+                if (whole := first_text.as_py()) != known:
+                    known, first = whole, split(whole)
+                one, of = one.as_py(), first_id.as_py()
+                for start, end, at, group in whole_spans(split(text.as_py()), first, list(zip(starts.as_py(), groups.as_py(), strict=True)), firsts):
+                    out += [(one, True, start, end, group, of), (of, False, at, at + end - start, group, of)]
+            out = list(dict.fromkeys(out))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x, strict=True)) for x in out], schema)
+
+    schema = pa.schema([("id", pa.int64()), ("removed", pa.bool_()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("group_id", pa.int64()), ("first_id", pa.int64())])
+    place = F.collect_list(F.struct("start", "group_id"))
+    copies = stored(found.where("id != first_id").groupBy("id", "first_id").agg(place.alias("p")))
+    firsts = stored(found.where("id = first_id").groupBy(F.col("id").alias("f")).agg(place.alias("q")))
+    texts = docs.select(docs[id_col].cast("long").alias("of"), docs[text_col].alias("text")).where("text is not null")
+    first_texts = beside_small(texts, firsts.select("f"), [("of", "f")], "left_semi").withColumnsRenamed({"of": "first_of", "text": "first_text"})
+    texts = beside_small(texts, copies.select("id").distinct(), [("of", "id")], "left_semi")
+    firsts = firsts.join(first_texts, F.col("f") == F.col("first_of"))
+    pairs = copies.join(texts, F.col("id") == F.col("of")).join(firsts, F.col("first_id") == F.col("f"))
+    pairs = pairs.select("id", "text", "p.start", "p.group_id", "first_id", "first_text", F.col("q.start").alias("s"), F.col("q.group_id").alias("g"))
+    return pairs.mapInArrow(extend, "id long, removed boolean, first_word int, end_word int, group_id long, first_id long")
+
+
 def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Passages that stand in more than one document, one row per passage and document.
 
@@ -271,18 +353,20 @@ def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similar
     )
     groups = grouped.groupBy("group_id").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).where("first_id < last_id")
     classes = stored(grouped.join(groups, "group_id").select(F.col("content").alias("c"), "group_id", "first_id"))
-    found = spots.join(classes, F.col("content") == F.col("c")).withColumn("removed", F.col("id") != F.col("first_id"))
-    found = found.withColumn("start", F.explode("starts")).drop("starts")
-
-    # Overlapping paragraphs of a document are one passage.
-    before = Window.partitionBy("id", "removed").orderBy("start", "group_id")
-    new = F.coalesce(F.col("start") > F.lag("start").over(before) + PARAGRAPH, F.lit(True))
+    found = spots.join(classes, F.col("content") == F.col("c"))
+    found = written(found.select("id", "first_id", "group_id", F.explode("starts").alias("start")), "places")
+    spans = written(_whole_spans(found, docs, text_col, id_col), "spans")
+
+    # Of spans with the same first word the longest counts. Those that touch are one passage.
+    spans = spans.groupBy("id", "removed", "first_word").agg(F.max("end_word").alias("end_word"), F.min("group_id").alias("group_id"), F.min("first_id").alias("first_id"))
+    before = Window.partitionBy("id", "removed").orderBy("first_word")
+    new = F.coalesce(F.col("first_word") > F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     return (
-        found.withColumn("passage", F.sum(new.cast("int")).over(before))
+        spans.withColumn("new", new.cast("int")).withColumn("passage", F.sum("new").over(before))
         .groupBy("id", "removed", "passage")
         .agg(
-            F.min("start").alias("first_word"), (F.max("start") + PARAGRAPH).alias("end_word"),
-            F.min_by("group_id", "start").alias("group_id"), F.min("first_id").alias("first_id"),
+            F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"),
+            F.min_by("group_id", "first_word").alias("group_id"), F.min("first_id").alias("first_id"),
         )
         .select("id", "first_word", "end_word", "group_id", "first_id", "removed")
     )

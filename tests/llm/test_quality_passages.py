@@ -73,6 +73,18 @@ def test_pasted_passages_are_found_and_nothing_else(pasted):
         assert len(part) >= passage_dedup.PARAGRAPH and " ".join(part[3:-3]) in " ".join(text[r["first_id"]])
 
 
+def test_passages_reach_to_where_the_texts_differ(pasted):
+    got = [r for r in passage_dedup.repeated_passages(pasted).collect() if r["id"] < 10]
+    text = {r["doc_id"]: (r["text"] or "").split() for r in pasted.collect()}
+    spans = {r["id"]: (r["first_word"], r["end_word"]) for r in got}
+    assert len(got) == 10
+    for i in range(1, 10):
+        (a, b), (c, d) = spans[i], spans[0]
+        part, whole = text[i][a:b], " ".join(text[0][c:d])
+        assert len(part) >= 51 and " ".join(part) in whole
+        assert " ".join(text[i][max(a - 1, 0) : b + 1]) not in " ".join(text[0]) or (a == 0 and b == len(text[i]))
+
+
 def test_near_paragraphs_are_linked(spark):
     """One word in the first or last three of a paragraph may differ; made-up texts differ just there."""
     rng = random.Random(3)
