@@ -1,12 +1,13 @@
 """Passages that repeat across documents, found by MinHash banding of paragraphs.
 
-Line breaks don't help to find a passage that was pasted into the middle of other text. So a
-paragraph here is a run of ``PARAGRAPH`` words that starts wherever the words themselves say so:
+A paragraph is a line of at least ``SHINGLE`` words, compared as a whole with other lines. Line breaks
+don't help to find a passage that was pasted into the middle of other text. So a paragraph is also
+a run of ``PARAGRAPH`` words that starts wherever the words themselves say so:
 at the shingle with the least hash among ``SPACING`` neighbours. Two texts that share
-``PARAGRAPH + SPACING - 1`` words in a row (51) share at least one such paragraph. Paragraphs with
-an equal MinHash in one of the bands are verified by exact Jaccard similarity of their shingles,
+``PARAGRAPH + SPACING - 1`` words in a row (51) share at least one such run. Paragraphs with an equal MinHash in one of the bands are verified by exact Jaccard similarity of their shingles,
 and connected ones form a group that stays only in its first document. From there each is followed
-in both directions, word by word, to where its text and that of the first document differ.
+in both directions, word by word, to where its text and that of the first document differ; a
+similar line counts to its end.
 """
 
 from __future__ import annotations
@@ -72,19 +73,41 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
     return _mixed(total)
 
 
+def split_words(text: str | None) -> tuple[list[bytes], np.ndarray]:
+    """The words of a text in lower case, and how many stand in each line."""
+    words, sizes = [], []
+    for line in (text or "").encode("utf-8", "replace").translate(_LOWER).splitlines():
+        words += (found := line.split())
+        sizes.append(len(found))
+    return words, np.array(sizes, np.int64)
+
+
+def _lines(shingles: np.ndarray, sizes: np.ndarray, bands: int) -> list[np.ndarray]:
+    """First word, number of words, content hash and MinHashes of the lines that have a shingle."""
+    starts = np.cumsum(sizes) - sizes
+    starts, sizes = starts[sizes >= SHINGLE], sizes[sizes >= SHINGLE]
+    counts = sizes - SHINGLE + 1
+    first = np.cumsum(counts) - counts
+    place = np.arange(counts.sum()) - np.repeat(first, counts)
+    inside = _mixed(shingles[np.repeat(starts, counts) + place], -1)  # lines never meet runs under a key
+    content = _mixed(np.add.reduceat(_mixed(inside + place.astype(np.uint64)), first))
+    return [starts, sizes, content, *(np.minimum.reduceat(_mixed(inside, b + 1), first) for b in range(bands))]
+
+
 def paragraphs_of(text: str | None, bands: int, block: int = 1 << 18) -> list[np.ndarray]:
-    """First word, content hash and ``bands`` MinHashes of a whole text's paragraphs, as arrays.
+    """First word, size, content hash and ``bands`` MinHashes of a whole text's paragraphs, as arrays.
 
-    Very long texts are taken in overlapping blocks. Texts shorter than a paragraph have none.
+    The size is the number of words of a line, and 0 for a run of ``PARAGRAPH`` words. Runs of
+    very long texts are taken in overlapping blocks.
     """
-    words = (text or "").encode("utf-8", "replace").translate(_LOWER).split()
-    found = []
+    words, sizes = split_words(text)
+    if len(words) < SHINGLE:
+        return [np.zeros(0, np.uint64)] * (bands + 3)
+    whole, found = shingle_hashes(words), []
+    inside = PARAGRAPH - SHINGLE + 1
     for offset in range(0, max(len(words) - PARAGRAPH + 1, 0), block):
-        part = words[offset : offset + block + SPACING + PARAGRAPH - 2]
-        if len(part) < PARAGRAPH:
-            break
-        shingles = shingle_hashes(part)
-        starts = len(part) - PARAGRAPH + 1
+        shingles = whole[offset : offset + block + SPACING + inside - 2]
+        starts = len(shingles) - inside + 1
         order, width = shingles[:starts], min(SPACING, starts)
         least = _sliding(order, width)
         ends = np.zeros(width - 1, np.uint64)  # a start is chosen if it is the least of any of its windows
@@ -92,17 +115,18 @@ def paragraphs_of(text: str | None, bands: int, block: int = 1 << 18) -> list[np
         content = np.zeros(len(at), np.uint64)
         for i in [*range(0, PARAGRAPH - SHINGLE, SHINGLE), PARAGRAPH - SHINGLE]:
             content = _mixed(content + shingles[at + i])
-        inside = PARAGRAPH - SHINGLE + 1
-        found.append([at + offset, content, *(_sliding(_mixed(shingles, b + 1), inside)[at] for b in range(bands))])
-    if not found:
-        return [np.zeros(0, np.uint64)] * (bands + 2)
-    columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-    once = np.unique(columns[0], return_index=True)[1]
-    return [c[once] for c in columns]
+        found.append([at + offset, np.zeros(len(at), np.int64), content, *(_sliding(_mixed(shingles, b + 1), inside)[at] for b in range(bands))])
+    if found:
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        once = np.unique(columns[0], return_index=True)[1]
+        found = [[c[once] for c in columns]]
+    if (sizes >= SHINGLE).any():
+        found.append(_lines(whole, sizes, bands))
+    return [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.uint64)] * (bands + 3)
 
 
 def mark_paragraphs(docs: DataFrame, text_col: str, id_col: str, bands: int) -> DataFrame:
-    """The different paragraphs of each text: ``id``, ``content``, ``keys`` (MinHashes) and ``starts``.
+    """The different paragraphs of each text: ``id``, ``content``, ``size``, ``keys`` (MinHashes) and ``starts``.
 
     A paragraph that comes again and again in one text is one row with several starts.
     """
@@ -116,40 +140,40 @@ def mark_paragraphs(docs: DataFrame, text_col: str, id_col: str, bands: int) ->
             for i in range(0, len(ids), 500):
                 rows = []
                 for text in texts[i : i + 500]:
-                    start, content, *keys = paragraphs_of(text.as_py(), bands)
+                    start, size, content, *keys = paragraphs_of(text.as_py(), bands)
                     different, first, times = np.unique(content, return_index=True, return_counts=True)
                     order = np.argsort(content, kind="stable")
-                    rows.append((different, times, start[order].astype(np.int32), np.column_stack(keys)[first].reshape(-1)))
-                content, times, start, keys = (np.concatenate(c) for c in zip(*rows, strict=True))
+                    rows.append((different, size[first].astype(np.int32), times, start[order].astype(np.int32), np.column_stack(keys)[first].reshape(-1)))
+                content, size, times, start, keys = (np.concatenate(c) for c in zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(ids[i : i + 500], [len(r[0]) for r in rows])), pa.array(content.view(np.int64)),
+                        pa.array(np.repeat(ids[i : i + 500], [len(r[0]) for r in rows])), pa.array(content.view(np.int64)), pa.array(size),
                         lists(keys.view(np.int64), np.full(len(content), bands)), lists(start, times),
                     ],
-                    names=["id", "content", "keys", "starts"],
+                    names=["id", "content", "size", "keys", "starts"],
                 )
 
     known = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text")).where("id is not null")
-    return known.mapInArrow(mark, "id long, content long, keys array<long>, starts array<int>")
+    return known.mapInArrow(mark, "id long, content long, size int, keys array<long>, starts array<int>")
 
 
 def _shingles(wanted: DataFrame, docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
-    """The shingles of single paragraphs as packed 32-bit hashes. ``wanted``: ``content``, ``id``, ``start``."""
+    """The shingles of single paragraphs as packed 32-bit hashes. ``wanted``: ``content``, ``size``, ``id``, ``start``."""
 
     @F.arrow_udf("array<binary>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
         out = []
-        for text, at in zip(texts, starts, strict=True):
-            words = text.as_py().encode("utf-8", "replace").translate(_LOWER).split()
-            out.append([shingle_hashes(words[i : i + PARAGRAPH]).astype(np.uint32).tobytes() for i in at.as_py()])
+        for text, at, size in zip(texts, starts, sizes, strict=True):
+            shingles = shingle_hashes(split_words(text.as_py())[0]).astype(np.uint32)
+            out.append([shingles[i : i + (n or PARAGRAPH) - SHINGLE + 1].tobytes() for i, n in zip(at.as_py(), size.as_py(), strict=True)])
         return pa.array(out, pa.list_(pa.binary()))
 
-    by_doc = stored(wanted.groupBy("id").agg(F.collect_list(F.struct("start", "content")).alias("p")))
+    by_doc = stored(wanted.groupBy("id").agg(F.collect_list(F.struct("start", "content", "size")).alias("p")))
     texts = docs.select(docs[id_col].cast("long").alias("of"), docs[text_col].alias("text")).where("text is not null")
     # Only the texts that hold such a paragraph are shuffled.
     texts = beside_small(texts, by_doc.select("id"), [("of", "id")], "left_semi")
-    cuts = by_doc.join(texts, F.col("id") == F.col("of")).select("p", cut(F.col("text"), F.col("p.start")).alias("s"))
-    return cuts.select(F.explode(F.arrays_zip("p", "s")).alias("z")).select(F.col("z.p.content").alias("content"), F.col("z.s").alias("shingles"))
+    cuts = by_doc.join(texts, F.col("id") == F.col("of")).select("p", cut(F.col("text"), F.col("p.start"), F.col("p.size")).alias("s"))
+    return cuts.select(F.explode(F.arrays_zip("p", "s")).alias("z")).select(F.col("z.p.content").alias("content"), F.col("z.p.size").alias("size"), F.col("z.s").alias("shingles"))
 
 
 def _similar(blocks: DataFrame, similarity: float) -> DataFrame:
@@ -166,11 +190,18 @@ def _similar(blocks: DataFrame, similarity: float) -> DataFrame:
                         links.append((block[0]["content"], block[1]["content"]))
                     continue
                 names = np.array([v["content"] for v in block])
-                shingles = np.frombuffer(b"".join(v["shingles"] for v in block), np.uint32).reshape(len(names), -1)
+                shingles = np.frombuffer(b"".join(v["shingles"] for v in block), np.uint32)
+                row = np.repeat(np.arange(len(names)), [len(v["shingles"]) // 4 for v in block])
                 flat, column = np.unique(shingles, return_inverse=True)
-                has = np.zeros((len(names), len(flat)), np.float32)
-                has[np.arange(len(names))[:, None], column.reshape(shingles.shape)] = 1
-                common, sizes = has @ has.T, has.sum(1)
+                order = np.argsort(column, kind="stable")
+                row, column = row[order], column[order]
+                common, width = np.zeros((len(names), len(names)), np.float32), 1 << 13
+                for low in range(0, len(flat), width):  # long lines have many shingles
+                    a, b = np.searchsorted(column, [low, low + width])
+                    has = np.zeros((len(names), min(width, len(flat) - low)), np.float32)
+                    has[row[a:b], column[a:b] - low] = 1
+                    common += has @ has.T
+                sizes = common.diagonal().copy()
                 a, b = np.nonzero(common >= similarity * (sizes[:, None] + sizes - common) - 1e-4)
                 if len(a) == len(names):
                     continue  # each is like itself only
@@ -198,21 +229,30 @@ def _signatures(shingles: DataFrame, similarity: float) -> DataFrame:
     Shingles are dealt out to groups by their hash, and the sum of a group is a key. Two
     paragraphs of the given similarity differ in fewer shingles than there are groups, so in one
     group they agree. Groups without shingles say nothing and have no key; that they are the only
-    ones that agree happens to less than one in a thousand of the least similar pairs.
+    ones that agree happens to less than one in a thousand of the least similar pairs. Lines
+    differ in length, so each gets the groups of two classes of lengths; similar ones share a class.
     """
-    most = 2 * (PARAGRAPH - SHINGLE + 1)
-    groups = int(most * (1 - similarity) / (1 + similarity)) + 1
+    apart = 2 * (1 - similarity) / (1 + similarity)
 
     @F.arrow_udf("array<long>")
-    def sums(packed: pa.Array) -> pa.Array:
+    def sums(packed: pa.Array, sizes: pa.Array) -> pa.Array:
         out = []
-        for x in packed:
+        for x, size in zip(packed, sizes, strict=True):
             mixed = _mixed(np.unique(np.frombuffer(x.as_py(), np.uint32)).astype(np.uint64))
-            group = mixed % np.uint64(groups)
-            out.append([int(_mixed(mixed[group == g].sum(keepdims=True), g)[0].view(np.int64)) for g in np.unique(group).tolist()])
+            counts = [int((PARAGRAPH - SHINGLE + 1) * apart) + 1]
+            if size.as_py() and similarity < 1:
+                level = int(math.log(len(mixed)) / -math.log(similarity) + 1e-9)
+                counts = [int(similarity ** -(k + 1) * apart) + 1 for k in (level, level + 1)]
+            keys = []
+            for groups in dict.fromkeys(counts):
+                group = mixed % np.uint64(groups)
+                order = np.argsort(group, kind="stable")
+                own, first = np.unique(group[order], return_index=True)
+                keys.append(_mixed(np.add.reduceat(mixed[order], first) + _mixed(own + np.uint64(groups << 32))))
+            out.append(np.concatenate(keys).view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
-    return shingles.select(F.explode(sums(F.col("shingles"))).alias("key"), F.col("c").alias("content"))
+    return shingles.select(F.explode(sums(F.col("shingles"), F.col("size"))).alias("key"), F.col("c").alias("content"))
 
 
 def _blocks(varied: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
@@ -247,68 +287,68 @@ def _equal(one: list[bytes], two: list[bytes], i: int, j: int, step: int) -> int
     return n
 
 
-def _common(one: list[bytes], two: list[bytes], start: int, at: int) -> tuple[int, int] | None:
-    """Where the paragraphs at ``start`` and ``at`` have their first shingle in common."""
-    inside = range(PARAGRAPH - SHINGLE + 1)
-    places = {tuple(two[at + k : at + k + SHINGLE]): at + k for k in reversed(inside)}
-    return next(((start + k, places[x]) for k in inside if (x := tuple(one[start + k : start + k + SHINGLE])) in places), None)
+def _common(one: list[bytes], two: list[bytes]) -> tuple[int, int] | None:
+    """Where two paragraphs have their first shingle in common."""
+    places = {tuple(two[k : k + SHINGLE]): k for k in reversed(range(len(two) - SHINGLE + 1))}
+    return next(((k, places[x]) for k in range(len(one) - SHINGLE + 1) if (x := tuple(one[k : k + SHINGLE])) in places), None)
 
 
-def whole_spans(words: list[bytes], first: list[bytes], places: list[tuple[int, int]], firsts: dict[int, list[int]]) -> list[tuple[int, int, int, int]]:
+def whole_spans(words: list[bytes], first: list[bytes], places: list[tuple[int, int, int]], firsts: dict[int, list[tuple[int, int]]]) -> list[tuple[int, int, int, int, int]]:
     """What a text shares with the first text of its groups, to the words where they differ.
 
-    ``places``: start and group of each paragraph of ``words``; ``firsts``: the starts in ``first`` by
-    group. Returns first word, end, first word in ``first`` and group. A paragraph that is only linked
-    to the first text by others, and has no shingle in common with it, is returned as it is.
+    ``places``: start, size and group of each paragraph of ``words``; ``firsts``: starts and sizes in
+    ``first`` by group. Returns first word and end in both texts, and the group. Similar lines are
+    returned whole, and so is a run that is only linked to the first text by others and has no
+    shingle in common with it.
     """
     spans, reach = [], {}
-    for start, group in sorted(places):
-        for at in firsts[group]:
-            if reach.get(at - start, 0) >= start + PARAGRAPH:
+    for start, size, group in sorted(places):
+        end = start + (size or PARAGRAPH)
+        for at, other in firsts[group]:
+            if reach.get(at - start, 0) >= end:
                 continue  # inside a span that is known
-            i, j = start, at
-            if words[i : i + PARAGRAPH] != first[j : j + PARAGRAPH]:
-                common = _common(words, first, i, j)
+            i, j, to = start, at, at + (other or PARAGRAPH)
+            if words[start:end] != first[at:to]:
+                common = _common(words[start:end], first[at:to])
+                if size or common is None:
+                    spans.append((start, end, at, to, group))
                 if common is None:
-                    spans.append((start, start + PARAGRAPH, at, group))
                     continue
-                i, j = common
+                i, j = start + common[0], at + common[1]
             if reach.get(j - i, 0) > i:
                 continue
             back, on = _equal(words, first, i - 1, j - 1, -1), _equal(words, first, i, j, 1)
             reach[j - i] = i + on
-            spans.append((i - back, i + on, j - back, group))
+            spans.append((i - back, i + on, j - back, j + on, group))
     return spans
 
 
 def _whole_spans(found: DataFrame, docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """Spans of repeated passages to their real ends, in the copies and in the first documents.
 
-    ``found``: ``id``, ``first_id``, ``group_id`` and ``start`` of every repeated paragraph. Each text meets
+    ``found``: ``id``, ``first_id``, ``group_id``, ``size`` and ``start`` of every repeated paragraph. Each text meets
     the first text of its groups in a join, whose crowded keys adaptive execution splits.
     """
 
-    def split(text: str) -> list[bytes]:
-        return text.encode("utf-8", "replace").translate(_LOWER).split()
-
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, first = None, []
         for batch in batches:
             out = []
-            for one, text, starts, groups, first_id, first_text, first_starts, first_groups in zip(*batch.columns, strict=True):
-                firsts: dict[int, list[int]] = {}
-                for at, group in zip(first_starts.as_py(), first_groups.as_py(), strict=True):
-                    firsts.setdefault(group, []).append(at)
+            for one, text, starts, sizes, groups, first_id, first_text, *own in zip(*batch.columns, strict=True):
+                firsts: dict[int, list[tuple[int, int]]] = {}
+                for at, size, group in zip(*(x.as_py() for x in own), strict=True):
+                    firsts.setdefault(group, []).append((at, size))
                 if (whole := first_text.as_py()) != known:
-                    known, first = whole, split(whole)
+                    known, first = whole, split_words(whole)[0]
                 one, of = one.as_py(), first_id.as_py()
-                for start, end, at, group in whole_spans(split(text.as_py()), first, list(zip(starts.as_py(), groups.as_py(), strict=True)), firsts):
-                    out += [(one, True, start, end, group, of), (of, False, at, at + end - start, group, of)]
+                places = list(zip(starts.as_py(), sizes.as_py(), groups.as_py(), strict=True))
+                for start, end, at, to, group in whole_spans(split_words(text.as_py())[0], first, places, firsts):
+                    out += [(one, True, start, end, group, of), (of, False, at, to, group, of)]
             out = list(dict.fromkeys(out))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x, strict=True)) for x in out], schema)
 
     schema = pa.schema([("id", pa.int64()), ("removed", pa.bool_()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("group_id", pa.int64()), ("first_id", pa.int64())])
-    place = F.collect_list(F.struct("start", "group_id"))
+    place = F.collect_list(F.struct("start", "size", "group_id"))
     copies = stored(found.where("id != first_id").groupBy("id", "first_id").agg(place.alias("p")))
     firsts = stored(found.where("id = first_id").groupBy(F.col("id").alias("f")).agg(place.alias("q")))
     texts = docs.select(docs[id_col].cast("long").alias("of"), docs[text_col].alias("text")).where("text is not null")
@@ -316,7 +356,7 @@ def _whole_spans(found: DataFrame, docs: DataFrame, text_col: str, id_col: str)
     texts = beside_small(texts, copies.select("id").distinct(), [("of", "id")], "left_semi")
     firsts = firsts.join(first_texts, F.col("f") == F.col("first_of"))
     pairs = copies.join(texts, F.col("id") == F.col("of")).join(firsts, F.col("first_id") == F.col("f"))
-    pairs = pairs.select("id", "text", "p.start", "p.group_id", "first_id", "first_text", F.col("q.start").alias("s"), F.col("q.group_id").alias("g"))
+    pairs = pairs.select("id", "text", "p.start", "p.size", "p.group_id", "first_id", "first_text", *[F.col(f"q.{c}").alias(f"first_{c}") for c in ("start", "size", "group_id")])
     return pairs.mapInArrow(extend, "id long, removed boolean, first_word int, end_word int, group_id long, first_id long")
 
 
@@ -326,14 +366,14 @@ def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similar
     Returns ``id``, ``first_word`` and ``end_word`` (numbers of words, the end exclusive),
     ``group_id``, ``first_id`` (the least id with a passage of this group) and ``removed``, true in
     all documents but that one. Texts without repeated passage have no row, neither have texts
-    of fewer words than a paragraph, NULL ones included. Rows with equal ids count as one
+    of fewer words than a shingle, NULL ones included. Rows with equal ids count as one
     document and rows without id are left out. Other columns of ``docs`` are ignored; an empty
     table gives an empty result.
     """
     marks = written(mark_paragraphs(docs, text_col, id_col, tune_bands(similarity, recall)), "paragraphs")
 
     # Most keys occur in one document only and go no further.
-    keyed = marks.select("id", "content", "starts", F.explode("keys").alias("key"))
+    keyed = marks.select("id", "content", "size", "starts", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = written(shared.select(F.col("key").alias("shared_key")), "shared-keys")
     met = written(keyed.join(shared, F.col("key") == F.col("shared_key"), "left_semi"), "met-paragraphs")
@@ -341,11 +381,11 @@ def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similar
     # Keys under which different contents meet: compare these, block by block.
     varied = stored(_parts(met.select("key", "content").distinct()))
     where = met.join(varied.select(F.col("content").alias("c")).distinct(), F.col("content") == F.col("c"), "left_semi")
-    where = where.groupBy("content").agg(F.min(F.struct("id", F.col("starts")[0].alias("start"))).alias("at")).select("content", "at.id", "at.start")
+    where = where.groupBy("content").agg(F.min(F.struct("id", F.col("starts")[0].alias("start"), "size")).alias("at")).select("content", "at.*")
     shingles = written(_shingles(where, docs, text_col, id_col), "shingles").withColumnRenamed("content", "c")
     components = linked_components(_similar(_blocks(varied, shingles, similarity), similarity))
 
-    spots = met.select("id", "content", "starts").distinct()
+    spots = met.select("id", "content", "size", "starts").distinct()
     grouped = stored(
         spots.groupBy("content").agg(F.min("id").alias("low"), F.max("id").alias("high"))
         .join(components, F.col("content") == F.col("node"), "left")
@@ -354,7 +394,7 @@ def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similar
     groups = grouped.groupBy("group_id").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).where("first_id < last_id")
     classes = stored(grouped.join(groups, "group_id").select(F.col("content").alias("c"), "group_id", "first_id"))
     found = spots.join(classes, F.col("content") == F.col("c"))
-    found = written(found.select("id", "first_id", "group_id", F.explode("starts").alias("start")), "places")
+    found = written(found.select("id", "first_id", "group_id", "size", F.explode("starts").alias("start")), "places")
     spans = written(_whole_spans(found, docs, text_col, id_col), "spans")
 
     # Of spans with the same first word the longest counts. Those that touch are one passage.

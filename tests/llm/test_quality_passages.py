@@ -97,6 +97,21 @@ def test_near_paragraphs_are_linked(spark):
     assert all(r["first_id"] == r["id"] // 2 * 2 for r in got)
 
 
+def test_similar_lines_are_found_whole(spark):
+    """Made-up lines of 60 words with another word in the middle, and short equal ones, between other lines."""
+    rng = random.Random(4)
+    line = lambda n: words(rng, n, "bcdfgaeiou")
+    rows, sizes = [], {}
+    for i in range(40):
+        w = line(60 if i % 2 else 12)
+        changed = [*w[:30], "other", *w[31:]] if i % 2 else w
+        sizes[2 * i + 1] = len(w)
+        rows += [(2 * i + k, "\n".join(" ".join(x) for x in (line(20), part, line(20)))) for k, part in enumerate((w, changed))]
+    got = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("removed").collect()
+    whole = {r["id"] for r in got if r["first_word"] <= 20 and r["end_word"] >= 20 + sizes[r["id"]] and r["first_id"] == r["id"] - 1}
+    assert {i for i, n in sizes.items() if n == 12} <= whole and len(whole) >= 0.9 * 40
+
+
 def test_cut_texts_lose_the_passage_only(pasted):
     found = passage_dedup.repeated_passages(pasted)
     cut = passage_dedup.cut_passages(pasted, found)
