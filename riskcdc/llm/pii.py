@@ -1,11 +1,11 @@
 """Personal data in texts: identifiers by pattern, and terms that give them away.
 
 Identifiers (mail addresses, IP addresses, card and phone numbers) are found by pattern. A word
-that stands near one may reveal it as well. How much follows from the whole corpus: the
+of the same text may reveal one as well. How much follows from the whole corpus: the
 pointwise mutual information of word and identifier, as a share of the identifier's own
 information. At 1 the word occurs only with that identifier and says all about it. Words above
-a lower threshold are generalised, those above a higher one removed. All steps are DataFrame
-operations.
+a lower threshold are generalised, those above a higher one removed, wherever they stand in the
+texts that hold the identifier. All steps are DataFrame operations.
 
 The patterns are written so that they never try again inside what they have passed
 (possessive quantifiers) and never start within a run that has failed, which keeps very long
@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskcdc.llm.tables import stored
+from riskcdc.llm.tables import beside_small, stored
 
 _LOCAL = r"A-Za-z0-9._%+-"
 PATTERNS = {
@@ -33,8 +33,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 WORD = r"\p{L}[\p{L}\p{N}_]++"
-#: Characters on each side of an identifier in which words count as near it.
-NEAR = 60
 #: Share of an identifier's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.6, 0.9
 #: Documents in which word and identifier must meet; one meeting is no estimate.
@@ -87,30 +85,25 @@ def identifiers(docs: DataFrame, text: str) -> DataFrame:
     return docs.drop(*[f"found_{kind}" for kind in PATTERNS])
 
 
-def _near_words(text: Column, span: Column) -> Column:
-    """Whole words up to ``NEAR`` characters before and after an identifier, in lower case, with their places."""
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
-    def side(start: Column, end: Column) -> Column:
-        part = F.substring(text, start + 1, end - start)
-        words = matches(part, WORD, F.regexp_extract_all(part, F.lit(WORD), F.lit(0)))
-        whole = F.filter(words, lambda w: ((w["start"] > 0) | (start == 0) | (start == span["end"])) & ((w["end"] < end - start) | (end == span["start"]) | (end == F.char_length(text))))
-        return F.transform(whole, lambda w: F.struct((start + w["start"]).alias("start"), (start + w["end"]).alias("end"), F.lower(w["value"]).alias("term")))
 
-    before = side(F.greatest(span["start"] - NEAR, F.lit(0)), span["start"])
-    after = side(span["end"], F.least(span["end"] + NEAR, F.char_length(text)))
-    return F.concat(before, after)
+def disclosing_terms(held: DataFrame, texts: DataFrame, meetings: int = MEETINGS) -> DataFrame:
+    """How much of an identifier each word of its documents reveals: ``entity``, ``term``, ``share``.
 
-
-def disclosing_terms(near: DataFrame, texts: DataFrame, meetings: int = MEETINGS) -> DataFrame:
-    """How much of an identifier each word near it reveals: ``entity``, ``term``, ``share``.
-
-    ``near``: ``row``, ``entity``, ``term``; ``texts``: ``text`` of all documents. Documents are
-    counted by whole texts. Words are counted within each task before they are shuffled.
+    ``held``: ``entities`` (each once) and ``text`` of the documents with identifiers; ``texts``: ``text``
+    of all documents. Words inside mail addresses are no words of the document. Pairs are counted
+    within each task before they are shuffled, and only for identifiers of enough documents.
     """
     total = texts.count()
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("row").alias("both")).where(F.col("both") >= meetings)
-    entities = near.groupBy(F.col("entity").alias("e")).agg(F.count_distinct("row").alias("n_entity"))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("t"))
+    entities = held.select(F.explode("entities").alias("e")).groupBy("e").agg(F.count("*").alias("n_entity"))
+    entities = stored(entities.where(F.col("n_entity") >= meetings))
+    met = beside_small(held.select(F.explode("entities").alias("entity"), "text"), entities.select("e"), [("entity", "e")], "left_semi")
+    outside = F.regexp_replace(F.col("text"), F.lit(PATTERNS["email"]), F.lit(" "))
+    pairs = met.select("entity", F.explode(F.array_distinct(_words(F.lower(outside)))).alias("term"))
+    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= meetings)
+    words = texts.select(F.explode(F.array_distinct(_words(F.lower("text")))).alias("t"))
     terms = words.groupBy("t").agg(F.count("*").alias("n_term"))
     information = F.log2(total / F.col("n_entity"))
     mutual = F.log2(F.col("both") * total / (F.col("n_entity") * F.col("n_term")))
@@ -120,6 +113,24 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, meetings: int = MEETINGS
     )
 
 
+def _places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the given words: ``row``, ``start``, ``end``, ``kind``.
+
+    ``texts``: ``row``, ``text``, ``email``; ``terms``: ``of``, ``term``, ``kind``. The lengths of all words and of
+    what lies between them add up to the places. Words inside mail addresses are left out.
+    """
+    parts = F.arrays_zip(F.split("text", WORD, -1).alias("gap"), _words(F.col("text")).alias("word"))
+    words = texts.select("row", F.posexplode(parts).alias("at", "p")).where("p.word is not null")
+    words = words.select("row", "at", F.lower("p.word").alias("word"), F.char_length("p.word").alias("n"), F.char_length("p.gap").alias("gap"))
+    so_far = Window.partitionBy("row").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    words = words.withColumn("end", F.sum(F.col("gap") + F.col("n")).over(so_far).cast("int"))
+    found = words.join(terms, (F.col("row") == F.col("of")) & (F.col("word") == F.col("term")))
+    found = found.select("row", (F.col("end") - F.col("n")).alias("start"), "end", "kind")
+    emails = texts.where(F.size("email") > 0).select(F.col("row").alias("r"), "email")
+    inside = F.exists("email", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    return found.join(emails, F.col("row") == F.col("r"), "left").where(~F.coalesce(inside, F.lit(False))).drop("r", "email")
+
+
 def personal_data(docs: DataFrame, text_col="text", id_col="doc_id", with_text: bool = False) -> DataFrame:
     """Identifiers and disclosing words of whole texts, one row per input row.
 
@@ -130,19 +141,17 @@ def personal_data(docs: DataFrame, text_col="text", id_col="doc_id", with_text:
     """
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     found = identifiers(rows, "text")
-    entity = F.concat(*[F.transform(k, lambda s: F.struct(F.concat(F.lit(f"{k}:"), F.lower(s["value"])).alias("entity"), s["start"].alias("start"), s["end"].alias("end"))) for k in PATTERNS])
-    near = F.transform(entity, lambda s: F.struct(s["entity"].alias("entity"), _near_words(F.col("text"), s).alias("words")))
-    found = stored(found.select(F.monotonically_increasing_id().alias("row"), "id", *PATTERNS, near.alias("near"), *["text"] * with_text))
+    entities = F.array_distinct(F.concat(*[F.transform(k, lambda s: F.concat(F.lit(f"{k}:"), F.lower(s["value"]))) for k in PATTERNS]))
+    found = found.withColumn("entities", entities).withColumn("held", F.when(F.size("entities") > 0, F.col("text")))
+    found = stored(found.select(F.monotonically_increasing_id().alias("row"), "id", *PATTERNS, "entities", "held", *["text"] * with_text))
 
-    met = found.select("row", F.explode("near").alias("n")).select("row", "n.entity", F.explode("n.words").alias("w")).select("row", "entity", "w.*")
-    share = stored(disclosing_terms(met, rows.select("text")).where(F.col("share") >= GENERALISE))
-    share = share.withColumnsRenamed({"entity": "e", "term": "t"})
+    held = found.where("held is not null").select("row", "entities", F.col("held").alias("text"), "email")
+    share = stored(disclosing_terms(held, rows.select("text")).where(F.col("share") >= GENERALISE))
     kind = F.when(F.max("share") >= REMOVE, "remove").otherwise("general")
-    terms = (
-        met.join(share, (F.col("entity") == F.col("e")) & (F.col("term") == F.col("t")))
-        .groupBy("row", "start", "end").agg(kind.alias("kind"))
-        .groupBy(F.col("row").alias("of")).agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("terms"))
-    )
+    holders = held.select(F.col("row").alias("of"), F.explode("entities").alias("e"))
+    disclosed = stored(beside_small(holders, share, [("e", "entity")]).groupBy("of", "term").agg(kind.alias("kind")))
+    texts = beside_small(held, disclosed.select("of").distinct(), [("row", "of")], "left_semi")
+    terms = _places(texts, disclosed).groupBy(F.col("row").alias("of")).agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("terms"))
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")
     return found.join(terms, F.col("row") == F.col("of"), "left").select("id", *PATTERNS, F.coalesce("terms", none).alias("terms"), *["text"] * with_text)
 

@@ -56,6 +56,16 @@ def test_words_that_only_stand_with_an_identifier_are_removed(spark):
     assert clean[50] == rows[-1][1]
 
 
+def test_disclosing_words_count_and_go_in_the_whole_text(spark):
+    """Invented letters: the name stands far from the address, twice, and inside another address."""
+    gap = "the usual words of any letter " * 10
+    rows = [(i, f"Dear Quentin, {gap}{i} QUENTIN é😀 quentin.b@mail.example.com") for i in range(4)]
+    rows += [(50 + i, f"Dear reader, {gap} é😀") for i in range(100)]
+    clean = {r["id"]: r["text"] for r in pii.sanitised_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[0] == f"Dear , {gap}0  é😀 [email]"
+    assert clean[50] == rows[-1][1]
+
+
 def test_odd_rows(docs, no_docs):
     got = pii.personal_data(docs)
     assert got.count() == docs.count() and got.where(F.size("terms") > 0).count() == 0
