@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,8 +19,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from riskcdc.llm.pieces import PieceMemo, in_slices
+from riskcdc.llm.pieces import PieceMemo, in_slices, text_slices
+from riskcdc.llm.tables import free_name
 
 #: The split pattern that belongs to the rank files; every match is encoded by itself.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -187,6 +190,13 @@ def read_rank_file(path: str | None = None) -> bytes:
         return f.read()
 
 
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    """Lists of ids from their bytes."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+
+
 def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids (array<int>) of whole texts, without special tokens; a null text has none."""
 
@@ -195,9 +205,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
         bpe, done = _vocabulary(rank_file), []
         for part in in_slices(texts.to_pylist()):
             done += bpe.encode_texts(part)
-        ends = np.cumsum([0, *map(len, done)]) // 4
-        flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(done))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+        return _id_lists(done)
 
     return ids(text)
 
@@ -214,6 +222,36 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     return content(ids)
 
 
+def recoded(docs: DataFrame, rank_file: bytes, text_col: str = "text", keep_bytes: bool = False) -> DataFrame:
+    """``docs`` with the text replaced by ``ids``, its token ids, and what they decode to.
+
+    Each text is encoded once and its ids are decoded in the same pass, slice by slice, so a task
+    holds one slice of results at a time. ``keep_bytes`` returns the decoded bytes as ``decoded``;
+    otherwise ``round_trip`` tells whether they are the text in UTF-8. A NULL text counts as empty.
+    Columns already called like one of the new ones are replaced.
+    """
+    last = T.StructField("decoded", T.BinaryType()) if keep_bytes else T.StructField("round_trip", T.BooleanType())
+    new = [T.StructField("ids", T.ArrayType(T.IntegerType())), last]
+    text = free_name(docs, "text_to_encode")
+    kept = docs.withColumn(text, F.col(f"`{text_col}`")).drop(text_col, *[f.name for f in new])
+    schema = T.StructType([f for f in kept.schema.fields if f.name != text] + new)
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _vocabulary(rank_file)
+        for batch in batches:
+            for part in text_slices(batch, text):
+                texts = part.column(text).to_pylist()
+                done = bpe.encode_texts(texts)
+                back = [bpe.decode(np.frombuffer(x, np.int32).tolist()) for x in done]
+                if not keep_bytes:
+                    back = [b == (x or "").encode("utf-8", "replace") for b, x in zip(back, texts, strict=True)]
+                others = [c for c, f in zip(part.columns, part.schema, strict=True) if f.name != text]
+                columns = [*others, _id_lists(done), pa.array(back, pa.binary() if keep_bytes else pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return kept.mapInArrow(code, schema)
+
+
 def encode_checked(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the text replaced by ``ids``, its token ids, and ``round_trip``.
 
@@ -221,10 +259,7 @@ def encode_checked(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text. A NULL text has no ids. Other columns are kept; of columns that are already called
     ``ids`` or ``round_trip`` the new ones take the place.
     """
-    ranks = read_rank_file()
-    whole = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary")
-    coded = docs.withColumn("ids", encode(F.col(f"`{text_col}`"), ranks))
-    return coded.withColumn("round_trip", decode(F.col("ids"), ranks) == whole).drop(text_col)
+    return recoded(docs, read_rank_file(), text_col)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,12 +268,10 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     One row per document: ``doc_id``, ``n_tokens``, the SHA-256 of the decimal ids joined by
     commas, and the SHA-256 of the decoded bytes (equal to that of the text in UTF-8).
     """
-    ranks = read_rank_file()
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    coded = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return coded.select(
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return recoded(docs, read_rank_file(), keep_bytes=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -9,9 +9,13 @@ repeat, so most pieces are found in the memo.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import chain, filterfalse
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: A space before another white space character; such texts need the exact (slower) cut.
 _RUN = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
@@ -59,3 +63,16 @@ def in_slices(texts: list[str | None], chars: int = 1_500_000):
             start, size = i + 1, 0
     if start < len(texts):
         yield texts[start:]
+
+
+def text_slices(batch: pa.RecordBatch, column: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into slices whose texts take about ``size`` bytes each, and no row twice.
+
+    Slices share the memory of the batch; only one text that is longer makes a slice larger.
+    """
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(edges, edges[1:], strict=False):
+        if b > a:
+            yield batch.slice(a, b - a)
