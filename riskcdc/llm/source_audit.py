@@ -16,24 +16,35 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskcdc.llm.pieces import text_slices
 from riskcdc.llm.tables import written
-from riskcdc.llm.word_bytes import LETTERS, text_bytes, word_table
+from riskcdc.llm.word_bytes import LETTERS, find_words, word_table
 
 TERMS = word_table(LETTERS)
 
 #: Cells of the table of sources by terms that one task compares, about.
-BLOCK_CELLS = 4_000_000
+BLOCK_CELLS = 100_000
 
 
-def term_lists(text: Column) -> Column:
-    """The terms of a whole text, repeats included: runs of letters, where only A-Z are made small."""
+def term_lists(lang: Column, text: Column) -> Column:
+    """The terms of a whole text, repeats included, each with its language and a blank in front.
 
-    @F.arrow_udf("string")
-    def blanked(texts: pa.Array) -> pa.Array:
-        data, ends = text_bytes(texts, TERMS)
-        return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends.tobytes()), pa.py_buffer(data)).cast("string")
+    Terms are runs of letters and characters beyond ASCII, where only A-Z are made small.
+    """
+
+    @F.arrow_udf("array<string>")
+    def terms(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        found = [pa.array([], pa.list_(pa.string()))]
+        for part in text_slices(pa.record_batch([langs, texts], ["lang", "text"]), "text"):
+            words = find_words(part.column("text"), TERMS)
+            ends = np.concatenate([[0], np.cumsum(words.size)]).astype(np.int32)
+            plain = pa.StringArray.from_buffers(len(words.size), pa.py_buffer(ends), pa.py_buffer(words.data[words.data != 32]))
+            named = pc.binary_join_element_wise(part.column("lang").take(pa.array(words.text)), plain, " ")
+            lists = np.searchsorted(words.text, np.arange(part.num_rows + 1)).astype(np.int32)
+            found.append(pa.ListArray.from_arrays(pa.array(lists), named))
+        return pa.concat_arrays(found)
 
-    return F.array_remove(F.split(blanked(text), " "), "")
+    return terms(lang, text)
 
 
 def term_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, list[str]]:
@@ -42,7 +53,7 @@ def term_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, list[str]]:
     Terms carry their language in front, so one fit finds the vocabulary of every language: each
     term is counted among the documents of its own language only.
     """
-    terms = docs.select("lang", "source", F.transform(term_lists(F.col("text")), lambda t: F.concat("lang", F.lit(" "), t)).alias("terms"))
+    terms = docs.select("lang", "source", term_lists(F.col("lang"), F.col("text")).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1)
     model = vectorizer.fit(terms)
     return model.transform(terms).select("lang", "source", "counts"), model.vocabulary
