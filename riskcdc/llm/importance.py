@@ -28,7 +28,7 @@ WORDS = word_table(LETTERS + DIGITS)
 
 #: Evenly spaced rows that each sorted partition gives for choosing the splitters.
 SAMPLES_PER_RUN = 64
-#: Rows that one segment holds, about: what one task sorts.
+#: Rows that one segment holds at most, about: what one task sorts.
 SEGMENT_ROWS = 1_000_000
 
 
@@ -119,13 +119,15 @@ def rank_highest(rows: DataFrame, n: int, among: int, score: str, id_col: str, s
     """``rows`` with ``rank``: 1 to ``n`` for the highest scores, smaller ids first among equal ones.
 
     ``rows`` is a stored table and ``among`` its number of rows with a score; rows without one or beyond
-    ``n`` have no rank. Segments that lie wholly beyond ``n`` are not exchanged.
+    ``n`` have no rank. There are as many segments as shuffle partitions, and more if these would
+    hold over ``segment_rows`` rows. Segments that lie wholly beyond ``n`` are not exchanged.
     """
     numeric = isinstance(rows.schema[id_col].dataType, T.NumericType)
     low = F.coalesce(F.col(f"`{id_col}`").cast("double"), F.lit(math.inf)) if numeric else F.lit(0.0)
     high = -F.col(score).cast("double")
     runs = rows.where(F.col(score).isNotNull()).select(high.alias("high"), low.alias("low"))
-    splitters = _splitters(runs, -(-among // segment_rows)) if among > segment_rows else np.zeros(0, complex)
+    n_segments = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-among // segment_rows))
+    splitters = _splitters(runs, n_segments)
 
     @F.arrow_udf("int")
     def segment_of(high: pa.Array, low: pa.Array) -> pa.Array:
@@ -133,7 +135,7 @@ def rank_highest(rows: DataFrame, n: int, among: int, score: str, id_col: str, s
         return pa.array(np.searchsorted(splitters, keys, "right"), pa.int32())
 
     segment, before = free_name(rows, "segment"), free_name(rows, "rows_before")
-    dealt = rows.withColumn(segment, F.when(F.col(score).isNotNull(), segment_of(high, low) if len(splitters) else F.lit(0)))
+    dealt = rows.withColumn(segment, F.when(F.col(score).isNotNull(), segment_of(high, low)))
     sizes = dict(dealt.where(F.col(segment).isNotNull()).groupBy(segment).count().collect())
     offsets, total = [], 0
     for s in sorted(sizes):
