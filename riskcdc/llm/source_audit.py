@@ -22,71 +22,100 @@ from riskcdc.llm.word_bytes import LETTERS, find_words, word_table
 
 TERMS = word_table(LETTERS)
 
+#: Neighbouring terms of the vocabulary whose sums travel together.
+SECTION_TERMS = 1 << 14
+
 #: Cells of the table of sources by terms that one task compares, about.
 BLOCK_CELLS = 100_000
 
 
-def term_lists(lang: Column, text: Column) -> Column:
-    """The terms of a whole text, repeats included, each with its language and a blank in front.
+def term_lists(docs: DataFrame, once: bool = False) -> DataFrame:
+    """The terms of whole texts, each with its language and a blank in front: ``lang``, ``source``, ``terms``.
 
-    Terms are runs of letters and characters beyond ASCII, where only A-Z are made small.
+    Terms are runs of letters and characters beyond ASCII, where only A-Z are made small. Repeats
+    are included, unless ``once`` is set. Results leave slice by slice, so a task holds little.
     """
 
-    @F.arrow_udf("array<string>")
-    def terms(langs: pa.Array, texts: pa.Array) -> pa.Array:
-        found = [pa.array([], pa.list_(pa.string()))]
-        for part in text_slices(pa.record_batch([langs, texts], ["lang", "text"]), "text"):
-            words = find_words(part.column("text"), TERMS)
-            ends = np.concatenate([[0], np.cumsum(words.size)]).astype(np.int32)
-            plain = pa.StringArray.from_buffers(len(words.size), pa.py_buffer(ends), pa.py_buffer(words.data[words.data != 32]))
-            named = pc.binary_join_element_wise(part.column("lang").take(pa.array(words.text)), plain, " ")
-            lists = np.searchsorted(words.text, np.arange(part.num_rows + 1)).astype(np.int32)
-            found.append(pa.ListArray.from_arrays(pa.array(lists), named))
-        return pa.concat_arrays(found)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", 1_000_000):
+                words = find_words(part.column("text"), TERMS)
+                ends = np.concatenate([[0], np.cumsum(words.size)]).astype(np.int32)
+                plain = pa.StringArray.from_buffers(len(words.size), pa.py_buffer(ends), pa.py_buffer(words.data[words.data != 32]))
+                named, text = pc.binary_join_element_wise(part.column("lang").take(pa.array(words.text)), plain, " "), words.text
+                if once:
+                    code = named.dictionary_encode()
+                    text, term = np.divmod(np.unique(text << 32 | code.indices.to_numpy()), 1 << 32)
+                    named = code.dictionary.take(pa.array(term))
+                lists = pa.array(np.searchsorted(text, np.arange(part.num_rows + 1)), pa.int32())
+                yield pa.record_batch([part.column("lang"), part.column("source"), pa.ListArray.from_arrays(lists, named)], ["lang", "source", "terms"])
 
-    return terms(lang, text)
+    return docs.select("lang", "source", "text").mapInArrow(cut, "lang string, source string, terms array<string>")
 
 
 def term_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, list[str]]:
     """``docs`` (columns ``lang``, ``source``, ``text``) as term counts, and the vocabulary.
 
     Terms carry their language in front, so one fit finds the vocabulary of every language: each
-    term is counted among the documents of its own language only.
+    term is counted among the documents of its own language only. The fit needs no repeats.
     """
-    terms = docs.select("lang", "source", term_lists(F.col("lang"), F.col("text")).alias("terms"))
     vectorizer = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1)
-    model = vectorizer.fit(terms)
-    return model.transform(terms).select("lang", "source", "counts"), model.vocabulary
+    model = vectorizer.fit(term_lists(docs, once=True))
+    return model.transform(term_lists(docs)).select("lang", "source", "counts"), model.vocabulary
+
+
+def _sum_batch(batch: pa.RecordBatch) -> Iterator[tuple[str, str, int, np.ndarray, np.ndarray]]:
+    """Sums of the vectors of one batch for each language, source and section of the vocabulary."""
+    lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    indices, values = (pc.struct_field(batch.column("counts"), x) for x in ("indices", "values"))
+    keys = np.repeat(group, pc.list_value_length(indices).to_numpy()) << 32 | indices.flatten().to_numpy()
+    used, at = np.unique(keys, return_inverse=True)
+    total = np.bincount(at, values.flatten().to_numpy(), len(used)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(used // SECTION_TERMS, prepend=-1, append=-1))
+    for a, b in zip(edges, edges[1:], strict=False):
+        g, term = divmod(int(used[a]), 1 << 32)
+        l, s = divmod(g, len(source.dictionary))
+        yield lang.dictionary[l].as_py(), source.dictionary[s].as_py(), term // SECTION_TERMS, used[a:b] & 0xFFFFFFFF, total[a:b]
 
 
 def group_sums(vectors: DataFrame) -> DataFrame:
     """Sums of the vectors of each language and source: ``lang``, ``source``, ``term``, ``n`` where n > 0.
 
-    Each batch is summed before anything is exchanged, so a source of many documents is no
-    hot spot.
+    Each batch is summed before anything is exchanged. What is exchanged are sums over sections of the
+    vocabulary, and these are added up one after the other, so a source of many documents is no
+    hot spot and a task holds one section.
     """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.Table.from_batches([batch.select(["lang", "source"])])
-            lang, source = (c.combine_chunks().dictionary_encode() for c in groups.columns)
-            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-            vectors = batch.column("counts")
-            indices, values = (pc.struct_field(vectors, x) for x in ("indices", "values"))
-            owner = np.repeat(group, pc.list_value_length(indices).to_numpy())
-            keys = owner << 32 | indices.flatten().to_numpy()
-            used, at = np.unique(keys, return_inverse=True)
-            total = np.bincount(at, values.flatten().to_numpy(), len(used)).astype(np.int64)
-            group = used >> 32
-            yield pa.record_batch([
-                lang.dictionary.take(pa.array(group // max(len(source.dictionary), 1))),
-                source.dictionary.take(pa.array(group % max(len(source.dictionary), 1))),
-                pa.array(used & 0xFFFFFFFF, pa.int32()),
-                pa.array(total),
-            ], ["lang", "source", "term", "n"])
-
-    parts = vectors.mapInArrow(add, "lang string, source string, term int, n long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+            parts = list(zip(*_sum_batch(batch), strict=True))
+            if parts:
+                yield pa.record_batch([pa.array(c) for c in parts], names)
+
+    def add_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, total = None, np.zeros(SECTION_TERMS, np.int64)
+
+        def finished() -> pa.RecordBatch:
+            used = np.flatnonzero(total)
+            terms = pa.array(used + last[2] * SECTION_TERMS, pa.int32())
+            return pa.record_batch([pa.repeat(last[0], len(used)), pa.repeat(last[1], len(used)), terms, pa.array(total[used])], ["lang", "source", "term", "n"])
+
+        for batch in batches:
+            for *key, terms, n in zip(*batch.columns, strict=True):
+                key = [x.as_py() for x in key]
+                if key != last:
+                    if last:
+                        yield finished()
+                    last, total[:] = key, 0
+                total[terms.values.to_numpy() % SECTION_TERMS] += n.values.to_numpy()
+        if last:
+            yield finished()
+
+    names = ["lang", "source", "section", "terms", "n"]
+    parts = vectors.mapInArrow(add, "lang string, source string, section long, terms array<long>, n array<long>")
+    sections = parts.repartition(*names[:3]).sortWithinPartitions(*names[:3])
+    return sections.mapInArrow(add_sections, "lang string, source string, term int, n long")
 
 
 def _share(n: str, total: str, terms: str) -> Column:
