@@ -86,6 +86,32 @@ def range_delta(snapshots: DataFrame, first, last, initial_day=None) -> DataFram
     return _as_delta(changed, F.col("_run_day"))
 
 
+def delta_of_days(snapshots: DataFrame, baselines: dict[dt.date, dt.date | None]) -> DataFrame:
+    """Delta rows of the run days in ``baselines``, each against the snapshot of the day that it names.
+
+    A run day without baseline emits every valid row. No two run days may share a baseline. One
+    scan per side and one join, however many days there are.
+    """
+    run_day_of = {b: d for d, b in baselines.items() if b is not None}
+    if len(run_day_of) < sum(b is not None for b in baselines.values()):
+        raise ValueError("two run days have the same baseline day")
+    current = _on_days(snapshots, list(baselines))
+    if not run_day_of:
+        return _as_delta(current, F.col("_day"))
+    run_days = F.create_map(*[F.lit(x) for pair in run_day_of.items() for x in pair])
+    baseline = _on_days(snapshots, list(run_day_of)).select(
+        "customer_id", "curr_rating_timestamp", run_days[F.col("_day")].alias("_day")
+    )
+    changed = changed_rows(current, baseline, "customer_id", "curr_rating_timestamp", pair_on=("_day",))
+    return _as_delta(changed, F.col("_day"))
+
+
+def _on_days(snapshots: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Valid snapshot rows of some load days, with the day in ``_day``."""
+    rows = valid_ratings(snapshots, min(days), max(days)).withColumn("_day", load_day("load_timestamp"))
+    return rows.where(F.col("_day").isin(days))
+
+
 def _delta_refs(delta: DataFrame) -> DataFrame:
     return delta.select(
         "customer_id",

@@ -82,29 +82,28 @@ backfill_evidence AS (
   SELECT * FROM flag_rows
 )"""
 
-_EVIDENCE_OUT = """customer_id, curr_rating_ref_i, evaluation_type_code, evaluation_code,
+EVIDENCE_OUT = """customer_id, curr_rating_ref_i, evaluation_type_code, evaluation_code,
   evaluation_value, (run_day::TIMESTAMP + INTERVAL 12 HOUR) AT TIME ZONE 'UTC' AS load_timestamp,
   year(run_day)::INT AS year, month(run_day)::INT AS month, day(run_day)::INT AS day"""
 
 RATING_EVIDENCE_SQL = f"""WITH {BACKFILL_EVIDENCE_CTE}
-SELECT {_EVIDENCE_OUT} FROM backfill_evidence WHERE run_day = DATE '2025-03-12'"""
+SELECT {EVIDENCE_OUT} FROM backfill_evidence WHERE run_day = DATE '2025-03-12'"""
 
 # Details of every run day of the backfill: arrays over evidence of days up to the run day.
-BACKFILL_DETAILS_CTE = f"""{BACKFILL_EVIDENCE_CTE},
-cur_arr AS (
+DETAILS_OF_BACKFILL = """cur_arr AS (
   SELECT d.run_day, d.curr_rating_ref_i AS ref,
-         list({{'CaseCustomer': e.customer_id, 'CaseTypeCode': e.evaluation_type_code,
-                'CaseCode': e.evaluation_code, 'CaseValue': e.evaluation_value}}) AS arr
+         list({'CaseCustomer': e.customer_id, 'CaseTypeCode': e.evaluation_type_code,
+                'CaseCode': e.evaluation_code, 'CaseValue': e.evaluation_value}) AS arr
   FROM (SELECT DISTINCT run_day, curr_rating_ref_i FROM backfill_delta) d
   JOIN backfill_evidence e ON e.curr_rating_ref_i = d.curr_rating_ref_i AND e.run_day <= d.run_day
   GROUP BY ALL
 ),
 prev_arr AS (
   SELECT d.run_day, d.prev_rating_ref_i AS ref,
-         list({{'PreviousCaseCustomer': e.customer_id,
+         list({'PreviousCaseCustomer': e.customer_id,
                 'PreviousCaseTypeCode': e.evaluation_type_code,
                 'PreviousCaseCode': e.evaluation_code,
-                'PreviousCaseValue': e.evaluation_value}}) AS arr
+                'PreviousCaseValue': e.evaluation_value}) AS arr
   FROM (SELECT DISTINCT run_day, prev_rating_ref_i FROM backfill_delta) d
   JOIN backfill_evidence e ON e.curr_rating_ref_i = d.prev_rating_ref_i AND e.run_day <= d.run_day
   GROUP BY ALL
@@ -120,27 +119,30 @@ backfill_details AS (
   LEFT JOIN prev_arr p ON p.run_day = d.run_day AND p.ref = d.prev_rating_ref_i
 )"""
 
-_DETAILS_OUT = """customer_id, customer_name, customer_gender, customer_age, trigger_flag,
+BACKFILL_DETAILS_CTE = f"""{BACKFILL_EVIDENCE_CTE},
+{DETAILS_OF_BACKFILL}"""
+
+DETAILS_OUT = """customer_id, customer_name, customer_gender, customer_age, trigger_flag,
   curr_rating_value, curr_rating_timestamp, curr_rating_ref_i, curr_rating_srce_c,
   prev_rating_value, prev_rating_timestamp, prev_rating_ref_i, prev_rating_srce_c,
   Customer_type, Current_cases_details, Previous_cases_details, load_timestamp, year, month, day"""
 
 NESTED_DETAILS_SQL = f"""WITH {BACKFILL_DETAILS_CTE}
-SELECT {_DETAILS_OUT} FROM backfill_details WHERE run_day = DATE '2025-03-12'"""
+SELECT {DETAILS_OUT} FROM backfill_details WHERE run_day = DATE '2025-03-12'"""
 
 DAILY_RUN_SQL = NESTED_DETAILS_SQL
 
 BACKFILL_SQL = f"""WITH {BACKFILL_DETAILS_CTE}
-SELECT {_DETAILS_OUT} FROM backfill_details"""
+SELECT {DETAILS_OUT} FROM backfill_details"""
 
 DETAILS_RANGE_READ_SQL = f"""WITH {BACKFILL_DETAILS_CTE}
-SELECT {_DETAILS_OUT} FROM backfill_details
+SELECT {DETAILS_OUT} FROM backfill_details
 WHERE run_day BETWEEN DATE '2025-03-10' AND DATE '2025-03-16'"""
 
 STREAM_DAILY_DELTA_SQL = f"""WITH {BACKFILL_DELTA_CTE}
 SELECT * EXCLUDE (run_day) FROM backfill_delta"""
 
 STREAM_EVIDENCE_SQL = f"""WITH {BACKFILL_EVIDENCE_CTE}
-SELECT {_EVIDENCE_OUT} FROM backfill_evidence"""
+SELECT {EVIDENCE_OUT} FROM backfill_evidence"""
 
 STREAM_DETAILS_SQL = BACKFILL_SQL

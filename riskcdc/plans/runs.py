@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskcdc.functions.days import as_date, day_range
 from riskcdc.plans import capture
+from riskcdc.sources.ref_buckets import evidence_history
 from riskcdc.sources.store import DayStore
 from riskcdc.sources.tables import RatingFeeds
 
@@ -23,6 +24,12 @@ from riskcdc.sources.tables import RatingFeeds
 STAGES = ("delta", "evidence", "details")
 
 
+def stored_details(store: DayStore, delta: DataFrame, first, last) -> DataFrame:
+    """Details of stored delta rows from the evidence stored for days ``first``..``last``."""
+    refs = delta.select(F.explode(F.array("curr_rating_ref_i", "prev_rating_ref_i")).alias("_ref"))
+    return capture.details(delta, evidence_history(store, refs.where(F.col("_ref").isNotNull()), first, last))
+
+
 def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day, stages=STAGES) -> None:
     """Compute and store delta, evidence and details for run days ``first``..``last``.
 
@@ -45,11 +52,7 @@ def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day, stag
         store.write_days("evidence", ev, days, present=present)
 
     if "details" in stages:
-        refs = stored_delta.select(F.col("curr_rating_ref_i").alias("_ref")).unionByName(
-            stored_delta.select(F.col("prev_rating_ref_i").alias("_ref"))
-        ).where(F.col("_ref").isNotNull())
-        history = store.evidence_of(refs, init, z)
-        det = capture.details(stored_delta, history)
+        det = stored_details(store, stored_delta, init, z)
         store.write_days("details", det, days, present=present)
 
     store.log(days, "completed")

@@ -5,6 +5,7 @@ Layout under ``root``::
     delta/year=Y/month=M/day=D/part-*.parquet
     evidence/year=Y/month=M/day=D/...
     details/year=Y/month=M/day=D/...
+    evidence_days/               further days that hold evidence of a ref, beside those of its delta rows
     _runs/                       append-only log of (run_day, event, seq)
 
 ``year``, ``month`` and ``day`` are the last three columns of every output, so partitioning by
@@ -45,6 +46,8 @@ RUN_LOG = T.StructType(
     ]
 )
 
+EVIDENCE_DAYS = T.StructType([T.StructField("_ref", T.StringType()), *[T.StructField(c, T.IntegerType()) for c in schemas.PARTITION_COLUMNS]])
+
 
 def partition_path(day) -> str:
     d = as_date(day)
@@ -100,9 +103,24 @@ class DayStore:
         """
         parts = schemas.PARTITION_COLUMNS
         written = self.read("delta", first, last).select(F.col("curr_rating_ref_i").alias("_ref"), *parts)
+        further = self.read_log("evidence_days", EVIDENCE_DAYS)
+        if further is not None:
+            written = written.unionByName(further)
         days = written.join(refs.select("_ref"), "_ref", "left_semi").select(*parts).distinct()
         return self.read("evidence", first, last).join(days, parts, "left_semi")
 
+    def read_days(self, table: str, days: set[dt.date]) -> DataFrame:
+        """Stored rows of some run days (partition-pruned)."""
+        rows = self.read(table)
+        return rows.where(audit_date().isin(sorted(days))) if days else rows.limit(0)
+
+    def keep_evidence_days(self, refs: DataFrame) -> None:
+        """Note further days (``_ref``, ``year``, ``month``, ``day``) on which evidence of a ref is stored.
+
+        Needed where a delta row goes but evidence of its ref stays.
+        """
+        refs.select(*EVIDENCE_DAYS.fieldNames()).write.mode("append").parquet(f"{self.root}/evidence_days")
+
     def read_day(self, table: str, day) -> DataFrame:
         """One stored day; a day never written is an error."""
         schema = self.schemas[table]
@@ -168,20 +186,32 @@ class DayStore:
         rows = [(as_date(d), event, seq) for d in days]
         self.spark.createDataFrame(rows, RUN_LOG).write.mode("append").parquet(f"{self.root}/_runs")
 
-    def completed_days(self) -> set[dt.date]:
-        """Days whose latest logged event is ``completed``."""
+    def read_log(self, name: str, schema: T.StructType | str) -> DataFrame | None:
+        """A log of the store, or None before its first entry."""
         try:
-            runs = self.spark.read.schema(RUN_LOG).parquet(f"{self.root}/_runs")
-            latest = runs.groupBy("run_day").agg(
-                F.max(
-                    F.struct(
-                        F.col("seq"),
-                        F.when(F.col("event") == "completed", 1).otherwise(0).alias("done"),
-                    )
-                ).alias("m")
-            )
-            return {r["run_day"] for r in latest.where(F.col("m.done") == 1).collect()}
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return set()
+                return None
             raise
+
+    def _latest_events(self) -> dict[dt.date, tuple[int, bool]]:
+        """Number and completeness of the latest logged event of each day."""
+        runs = self.read_log("_runs", RUN_LOG)
+        if runs is None:
+            return {}
+        event = F.struct("seq", (F.col("event") == "completed").alias("done"))
+        latest = runs.groupBy("run_day").agg(F.max(event).alias("m")).collect()
+        return {r["run_day"]: (r["m"]["seq"], r["m"]["done"]) for r in latest}
+
+    def completed_days(self) -> set[dt.date]:
+        """Days whose latest logged event is ``completed``."""
+        return {d for d, (_, done) in self._latest_events().items() if done}
+
+    def unfinished_days(self) -> set[dt.date]:
+        """Days that a run or a correction began to write and did not complete."""
+        return {d for d, (_, done) in self._latest_events().items() if not done}
+
+    def days_written_since(self, seq: int) -> set[dt.date]:
+        """Days with a logged event after ``seq`` (nanoseconds since the epoch)."""
+        return {d for d, (s, _) in self._latest_events().items() if s > seq}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import glob
+import io
 import math
 import os
 from collections import Counter
@@ -51,6 +53,13 @@ def norm(v, float_digits: int = 6, sort_lists: bool = True):
     return v
 
 
+def plan_text(df, mode="formatted") -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
+
+
 def spark_rows(df, **kw) -> Counter:
     return Counter(tuple(norm(x, **kw) for x in r) for r in df.collect())
 

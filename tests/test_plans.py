@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
+from compare import plan_text
 
 from riskcdc.plans import capture, capture_jobs, evidence_reports, quality, reports
 from riskcdc.sources.store import DayStore
 from riskcdc.sources.tables import RatingFeeds
 
 
-def plan_text(df, mode="formatted") -> str:
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode)
-    return buf.getvalue()
-
-
 def count(pattern: str, text: str) -> int:
     return len(re.findall(pattern, text))
 
