@@ -22,9 +22,6 @@ from riskcdc.llm.word_bytes import LETTERS, find_words, word_table
 
 TERMS = word_table(LETTERS)
 
-#: Neighbouring terms of the vocabulary whose sums travel together.
-SECTION_TERMS = 1 << 14
-
 #: Cells of the table of sources by terms that one task compares, about.
 BLOCK_CELLS = 100_000
 
@@ -64,58 +61,16 @@ def term_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, list[str]]:
     return model.transform(term_lists(docs)).select("lang", "source", "counts"), model.vocabulary
 
 
-def _sum_batch(batch: pa.RecordBatch) -> Iterator[tuple[str, str, int, np.ndarray, np.ndarray]]:
-    """Sums of the vectors of one batch for each language, source and section of the vocabulary."""
-    lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
-    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-    indices, values = (pc.struct_field(batch.column("counts"), x) for x in ("indices", "values"))
-    keys = np.repeat(group, pc.list_value_length(indices).to_numpy()) << 32 | indices.flatten().to_numpy()
-    used, at = np.unique(keys, return_inverse=True)
-    total = np.bincount(at, values.flatten().to_numpy(), len(used)).astype(np.int64)
-    edges = np.flatnonzero(np.diff(used // SECTION_TERMS, prepend=-1, append=-1))
-    for a, b in zip(edges, edges[1:], strict=False):
-        g, term = divmod(int(used[a]), 1 << 32)
-        l, s = divmod(g, len(source.dictionary))
-        yield lang.dictionary[l].as_py(), source.dictionary[s].as_py(), term // SECTION_TERMS, used[a:b] & 0xFFFFFFFF, total[a:b]
-
-
 def group_sums(vectors: DataFrame) -> DataFrame:
     """Sums of the vectors of each language and source: ``lang``, ``source``, ``term``, ``n`` where n > 0.
 
-    Each batch is summed before anything is exchanged. What is exchanged are sums over sections of the
-    vocabulary, and these are added up one after the other, so a source of many documents is no
-    hot spot and a task holds one section.
+    Tasks sum their own vectors before anything is exchanged, so a source of many documents is no
+    hot spot.
     """
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = list(zip(*_sum_batch(batch), strict=True))
-            if parts:
-                yield pa.record_batch([pa.array(c) for c in parts], names)
-
-    def add_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, total = None, np.zeros(SECTION_TERMS, np.int64)
-
-        def finished() -> pa.RecordBatch:
-            used = np.flatnonzero(total)
-            terms = pa.array(used + last[2] * SECTION_TERMS, pa.int32())
-            return pa.record_batch([pa.repeat(last[0], len(used)), pa.repeat(last[1], len(used)), terms, pa.array(total[used])], ["lang", "source", "term", "n"])
-
-        for batch in batches:
-            for *key, terms, n in zip(*batch.columns, strict=True):
-                key = [x.as_py() for x in key]
-                if key != last:
-                    if last:
-                        yield finished()
-                    last, total[:] = key, 0
-                total[terms.values.to_numpy() % SECTION_TERMS] += n.values.to_numpy()
-        if last:
-            yield finished()
-
-    names = ["lang", "source", "section", "terms", "n"]
-    parts = vectors.mapInArrow(add, "lang string, source string, section long, terms array<long>, n array<long>")
-    sections = parts.repartition(*names[:3]).sortWithinPartitions(*names[:3])
-    return sections.mapInArrow(add_sections, "lang string, source string, term int, n long")
+    sparse = F.unwrap_udt("counts")
+    entries = vectors.select("lang", "source", F.inline(F.arrays_zip(sparse["indices"].alias("term"), sparse["values"].alias("n"))))
+    entries = entries.toDF("lang", "source", "term", "n")
+    return entries.groupBy("lang", "source", "term").agg(F.sum("n").cast("long").alias("n"))
 
 
 def _share(n: str, total: str, terms: str) -> Column:
