@@ -113,35 +113,34 @@ def rating_level_classifier(spark, folder, training_end=TRAINING_END) -> DataFra
 
 def trigger_flag_model(spark, folder, training_end=TRAINING_END) -> DataFrame:
     """Predict the trigger flag ('Y'/'N') the rating system sets, from the rating level and the
-    ref's flags; trained on examples first loaded up to ``training_end``."""
-    s = tables.snapshots(spark, folder)
-    ex = (
-        s.where(F.col("trigger_flag").isin("Y", "N"))
-        .groupBy(
-            F.col("curr_rating_ref_i").alias("ref"), "curr_rating_value", "trigger_flag"
-        )
-        .agg(F.min(load_day("load_timestamp")).alias("first_day"))
-    )
-    data = ex.join(flag_features(tables.flags(spark, folder)), "ref", "left")
-    data = data.withColumn("value", F.coalesce("curr_rating_value", F.lit("(null)")))
+    ref's flags.
+
+    One prediction per pair of ref and level that was first loaded after ``training_end``. The flag of a
+    pair can change from day to day, so the model learns from every row loaded up to then.
+    """
+    cut = F.lit(as_date(training_end))
+    key = [F.col("curr_rating_ref_i").alias("ref"), "curr_rating_value"]
+    rows = tables.snapshots(spark, folder).where(F.col("trigger_flag").isin("Y", "N")).withColumn("loaded", load_day("load_timestamp"))
+    learned = rows.where(F.col("loaded") <= cut).groupBy(*key, "trigger_flag").agg(F.count("*").cast("double").alias("weight"))
+    later = rows.groupBy(*key).agg(F.min("loaded").alias("first_day")).where(F.col("first_day") > cut)
     nums = ["f_score", "f_violation", "f_rows"] + [f"f_{c}_y" for c in FLAG_COLUMNS]
-    data = _impute(data, nums)
+
+    def with_features(pairs: DataFrame) -> DataFrame:
+        data = pairs.join(flag_features(tables.flags(spark, folder)), "ref", "left")
+        return _impute(data.withColumn("value", F.coalesce("curr_rating_value", F.lit("(null)"))), nums)
+
     stages = [
         StringIndexer(inputCol="value", outputCol="value_i", handleInvalid="keep"),
         OneHotEncoder(inputCols=["value_i"], outputCols=["value_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=nums + ["value_v"], outputCol="features", handleInvalid="keep"),
-        StringIndexer(inputCol="trigger_flag", outputCol="label", stringOrderType="alphabetAsc"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.05),
     ]
-    cut = as_date(training_end)
-    model = Pipeline(stages=stages).fit(data.where(F.col("first_day") <= F.lit(cut)))
-    labels = model.stages[-2].labels
-    scored = model.transform(data.where(F.col("first_day") > F.lit(cut)))
-    back = IndexToString(inputCol="prediction", outputCol="predicted_flag", labels=labels)
-    # The prediction depends on ref and level only, so rows that differ in the flag agree.
-    return back.transform(scored).groupBy(F.col("ref").alias("curr_rating_ref_i"), "curr_rating_value").agg(
-        F.min("predicted_flag").alias("predicted_flag")
-    )
+    label = StringIndexer(inputCol="trigger_flag", outputCol="label", stringOrderType="alphabetAsc")
+    train = with_features(learned)
+    label = label.fit(train)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100, regParam=0.05)
+    scored = Pipeline(stages=[*stages, regression]).fit(label.transform(train)).transform(with_features(later))
+    back = IndexToString(inputCol="prediction", outputCol="predicted_flag", labels=label.labels)
+    return back.transform(scored).select(F.col("ref").alias("curr_rating_ref_i"), "curr_rating_value", "predicted_flag")
 
 
 def _customer_ratings(snapshots: DataFrame) -> DataFrame:

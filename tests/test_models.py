@@ -22,22 +22,17 @@ def test_level_classifier_beats_majority_on_later_ratings(spark, odd_dir):
     assert acc >= majority + 0.05
 
 
-def test_trigger_model_at_least_matches_the_level_rule(spark, odd_dir):
-    s = tables.snapshots(spark, odd_dir)
-    test = (
-        s.where(F.col("trigger_flag").isin("Y", "N"))
-        .groupBy("curr_rating_ref_i", "curr_rating_value", "trigger_flag")
-        .agg(F.min(load_day("load_timestamp")).alias("fd"))
-        .where("fd > date'2025-03-20'")
-        .collect()
-    )
-    pred = {
-        (p["curr_rating_ref_i"], p["curr_rating_value"]): p["predicted_flag"]
-        for p in models.trigger_flag_model(spark, odd_dir).collect()
-    }
-    acc = sum(pred[(t[0], t[1])] == t[2] for t in test) / len(test)
-    rule = sum(("Y" if t[1] == "VERY HIGH" else "N") == t[2] for t in test) / len(test)
-    assert acc >= rule - 0.01
+def test_trigger_model_predicts_each_later_pair_well(spark, odd_dir):
+    rows = tables.snapshots(spark, odd_dir).where(F.col("trigger_flag").isin("Y", "N"))
+    pair = ["curr_rating_ref_i", "curr_rating_value"]
+    later = rows.groupBy(*pair).agg(F.min(load_day("load_timestamp")).alias("fd")).where("fd > date'2025-03-20'").collect()
+    pred = models.trigger_flag_model(spark, odd_dir).collect()
+    assert Counter((p[0], p[1]) for p in pred) == Counter((t[0], t[1]) for t in later)
+    flag = {(p[0], p[1]): p["predicted_flag"] for p in pred}
+    truth = [r for r in rows.select(*pair, "trigger_flag").collect() if (r[0], r[1]) in flag]
+    right = sum(flag[t[0], t[1]] == t[2] for t in truth) / len(truth)
+    rule = sum(("Y" if t[1] == "VERY HIGH" else "N") == t[2] for t in truth) / len(truth)
+    assert right >= max(0.88, rule - 0.01)
 
 
 def test_segments_cover_each_customer_once(spark, odd_dir):
