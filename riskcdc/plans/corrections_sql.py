@@ -93,3 +93,26 @@ KEPT_EVIDENCE_SQL = f"WITH {_ERASED} SELECT {EVIDENCE_OUT} FROM kept_evidence"
 
 EVIDENCE_HISTORY_SQL = STREAM_EVIDENCE_SQL
 DAY_FOLDER_MIGRATION_SQL = BACKFILL_SQL
+
+# Rows and refs by table and day: of the backfill, and of 18 March compared with 16 March in its place.
+_REPUBLISHED = BACKFILL_EVIDENCE_CTE.replace("ld + 1 AS b_day", "ld + 2 AS b_day")
+_VOLUME = """
+SELECT 'delta' AS table_name, run_day, curr_rating_ref_i AS ref FROM backfill_delta
+UNION ALL SELECT 'evidence', run_day, curr_rating_ref_i FROM backfill_evidence
+UNION ALL SELECT 'details', run_day, curr_rating_ref_i FROM backfill_delta"""
+DAY_PUBLICATION_SQL = f"""
+WITH old AS (WITH {BACKFILL_EVIDENCE_CTE} {_VOLUME}),
+new AS (WITH {_REPUBLISHED} {_VOLUME}),
+seen AS (
+  SELECT 1 AS attempt, * FROM old
+  UNION ALL SELECT 2, * FROM old WHERE run_day <> DATE '2025-03-18'
+  UNION ALL SELECT 2, * FROM new WHERE run_day = DATE '2025-03-18'
+),
+every AS (
+  SELECT attempt, table_name, run_day::DATE AS run_day
+  FROM range(DATE '2025-03-01', DATE '2025-03-31', INTERVAL 1 DAY) d(run_day),
+       (VALUES (1), (2)) a(attempt), (VALUES ('delta'), ('evidence'), ('details')) t(table_name)
+)
+SELECT attempt, table_name, run_day, count(seen.table_name) AS rows, count(DISTINCT ref) AS refs
+FROM every LEFT JOIN (SELECT *, run_day AS same_day FROM seen) seen USING (attempt, table_name, run_day)
+GROUP BY ALL"""

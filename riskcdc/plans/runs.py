@@ -30,19 +30,26 @@ def stored_details(store: DayStore, delta: DataFrame, first, last) -> DataFrame:
     return capture.details(delta, evidence_history(store, refs.where(F.col("_ref").isNotNull()), first, last))
 
 
-def run_days(feeds: RatingFeeds, store: DayStore, first, last, initial_day, stages=STAGES) -> None:
+def run_days(
+    feeds: RatingFeeds, store: DayStore, first, last, initial_day, stages=STAGES,
+    baselines: dict[dt.date, dt.date] | None = None,
+) -> None:
     """Compute and store delta, evidence and details for run days ``first``..``last``.
 
     ``initial_day`` is the first day of change capture: it is an initial load, and every
     later day compares with the previous calendar day. Existing partitions of these days are
     replaced (an empty result still replaces a day); other days are untouched. ``stages``
-    may stop the run after the delta or the evidence.
+    may stop the run after the delta or the evidence. ``baselines`` names, for every run day,
+    the day to compare with if it is not the one before.
     """
     a, z, init = as_date(first), as_date(last), as_date(initial_day)
     days = day_range(a, z)
     store.log(days, "started")
 
-    delta = capture.range_delta(feeds.snapshots, a, z, init)
+    if baselines is None:
+        delta = capture.range_delta(feeds.snapshots, a, z, init)
+    else:
+        delta = capture.delta_of_days(feeds.snapshots, baselines)
     # Evidence and details have rows on exactly the days the delta has rows.
     present = store.write_days("delta", delta, days)
     stored_delta = store.read("delta", a, z)
