@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskcdc.llm.tables import beside_small, free_name, stored, written
+from riskcdc.llm.tables import beside_small, briefly_written, free_name, stored, written
 from riskcdc.operators.graph import linked_components
 
 SHINGLE = 5
@@ -360,41 +361,58 @@ def _whole_spans(found: DataFrame, docs: DataFrame, text_col: str, id_col: str)
     return pairs.mapInArrow(extend, "id long, removed boolean, first_word int, end_word int, group_id long, first_id long")
 
 
-def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """Passages that stand in more than one document, one row per passage and document.
+@contextmanager
+def _met_paragraphs(docs: DataFrame, text_col: str, id_col: str, bands: int) -> Iterator[DataFrame]:
+    """The paragraphs that share a MinHash (``key``) with one of another document: ``id``, ``content``, ``size``, ``starts``.
 
-    Returns ``id``, ``first_word`` and ``end_word`` (numbers of words, the end exclusive),
-    ``group_id``, ``first_id`` (the least id with a passage of this group) and ``removed``, true in
-    all documents but that one. Texts without repeated passage have no row, neither have texts
-    of fewer words than a shingle, NULL ones included. Rows with equal ids count as one
-    document and rows without id are left out. Other columns of ``docs`` are ignored; an empty
-    table gives an empty result.
+    Most keys occur in one document only and go no further.
     """
-    marks = written(mark_paragraphs(docs, text_col, id_col, tune_bands(similarity, recall)), "paragraphs")
-
-    # Most keys occur in one document only and go no further.
-    keyed = marks.select("id", "content", "size", "starts", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = written(shared.select(F.col("key").alias("shared_key")), "shared-keys")
-    met = written(keyed.join(shared, F.col("key") == F.col("shared_key"), "left_semi"), "met-paragraphs")
-
+    with ExitStack() as kept:
+        with briefly_written(mark_paragraphs(docs, text_col, id_col, bands), "paragraphs") as marks:
+            keyed = marks.select("id", "content", "size", "starts", F.explode("keys").alias("key"))
+            shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+            with briefly_written(shared.select(F.col("key").alias("shared_key")), "shared-keys") as shared:
+                met = keyed.join(shared, F.col("key") == F.col("shared_key"), "left_semi")
+                met = kept.enter_context(briefly_written(met, "met-paragraphs"))
+        yield met
+
+
+def _similar_contents(met: DataFrame, docs: DataFrame, text_col: str, id_col: str, similarity: float) -> DataFrame:
+    """``node`` and ``component`` of the contents that are similar to another one."""
     # Keys under which different contents meet: compare these, block by block.
     varied = stored(_parts(met.select("key", "content").distinct()))
     where = met.join(varied.select(F.col("content").alias("c")).distinct(), F.col("content") == F.col("c"), "left_semi")
     where = where.groupBy("content").agg(F.min(F.struct("id", F.col("starts")[0].alias("start"), "size")).alias("at")).select("content", "at.*")
-    shingles = written(_shingles(where, docs, text_col, id_col), "shingles").withColumnRenamed("content", "c")
-    components = linked_components(_similar(_blocks(varied, shingles, similarity), similarity))
+    with briefly_written(_shingles(where, docs, text_col, id_col), "shingles") as shingles:
+        return linked_components(_similar(_blocks(varied, shingles.withColumnRenamed("content", "c"), similarity), similarity))
+
 
-    spots = met.select("id", "content", "size", "starts").distinct()
+def _classes(met: DataFrame, components: DataFrame) -> DataFrame:
+    """``group_id`` and ``first_id`` of the contents (``c``) whose group stands in several documents."""
     grouped = stored(
-        spots.groupBy("content").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        met.groupBy("content").agg(F.min("id").alias("low"), F.max("id").alias("high"))
         .join(components, F.col("content") == F.col("node"), "left")
         .select("content", "low", "high", F.coalesce("component", "content").alias("group_id"))
     )
     groups = grouped.groupBy("group_id").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).where("first_id < last_id")
-    classes = stored(grouped.join(groups, "group_id").select(F.col("content").alias("c"), "group_id", "first_id"))
-    found = spots.join(classes, F.col("content") == F.col("c"))
-    found = written(found.select("id", "first_id", "group_id", "size", F.explode("starts").alias("start")), "places")
+    return stored(grouped.join(groups, "group_id").select(F.col("content").alias("c"), "group_id", "first_id"))
+
+
+def repeated_passages(docs: DataFrame, text_col="text", id_col="doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """Passages that stand in more than one document, one row per passage and document.
+
+    Returns ``id``, ``first_word`` and ``end_word`` (numbers of words, the end exclusive),
+    ``group_id``, ``first_id`` (the least id with a passage of this group) and ``removed``, true in
+    all documents but that one. Texts without repeated passage have no row, neither have texts
+    of fewer words than a shingle, NULL ones included. Rows with equal ids count as one
+    document and rows without id are left out. Other columns of ``docs`` are ignored; an empty
+    table gives an empty result.
+    """
+    with _met_paragraphs(docs, text_col, id_col, tune_bands(similarity, recall)) as met:
+        spots = met.select("id", "content", "size", "starts").distinct()
+        classes = _classes(met, _similar_contents(met, docs, text_col, id_col, similarity))
+        found = spots.join(classes, F.col("content") == F.col("c"))
+        found = written(found.select("id", "first_id", "group_id", "size", F.explode("starts").alias("start")), "places")
     spans = written(_whole_spans(found, docs, text_col, id_col), "spans")
 
     # Of spans with the same first word the longest counts. Those that touch are one passage.

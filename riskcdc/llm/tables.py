@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskcdc.session import checkpoint_root, new_work_dir
+from riskcdc.session import checkpoint_root, new_work_dir, scratch_dir
 
 #: The white space that separates words and that text comparison ignores: blank and U+0009-D.
 SPACES = " \t\n\x0b\x0c\r"
@@ -29,6 +31,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_written(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`written`, for a large table that is removed at the end of the block.
+
+    What is derived from it must be stored by then.
+    """
+    with scratch_dir(df.sparkSession, name) as path:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}
