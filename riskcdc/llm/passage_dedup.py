@@ -281,15 +281,29 @@ def _blocks(varied: DataFrame, shingles: DataFrame, similarity: float) -> DataFr
 
 
 def _equal(one: list[bytes], two: list[bytes], i: int, j: int, step: int) -> int:
-    """How many words in a row are equal from ``one[i]`` and ``two[j]`` on, forwards or backwards."""
-    n = 0
-    while 0 <= i < len(one) and 0 <= j < len(two) and one[i] == two[j]:
-        i, j, n = i + step, j + step, n + 1
+    """How many words in a row are equal from ``one[i]`` and ``two[j]`` on, forwards or backwards.
+
+    Compares runs that double in length while they are equal and shrink towards the first difference.
+    """
+    most = min(len(one) - i, len(two) - j) if step > 0 else min(i, j) + 1
+    n, size, growing = 0, 8, True
+    while n < most:
+        size = min(size, most - n)
+        a, b = (i + n, j + n) if step > 0 else (i - n - size + 1, j - n - size + 1)
+        if one[a : a + size] == two[b : b + size]:
+            n += size
+            size = 2 * size if growing else max(size // 2, 1)
+        elif size == 1:
+            break
+        else:
+            size, growing = size // 2, False
     return n
 
 
 def _common(one: list[bytes], two: list[bytes]) -> tuple[int, int] | None:
     """Where two paragraphs have their first shingle in common."""
+    if one[:SHINGLE] == two[:SHINGLE]:
+        return 0, 0
     places = {tuple(two[k : k + SHINGLE]): k for k in reversed(range(len(two) - SHINGLE + 1))}
     return next(((k, places[x]) for k in range(len(one) - SHINGLE + 1) if (x := tuple(one[k : k + SHINGLE])) in places), None)
 
@@ -305,12 +319,13 @@ def whole_spans(words: list[bytes], first: list[bytes], places: list[tuple[int,
     spans, reach = [], {}
     for start, size, group in sorted(places):
         end = start + (size or PARAGRAPH)
+        part = words[start:end]
         for at, other in firsts[group]:
             if reach.get(at - start, 0) >= end:
                 continue  # inside a span that is known
             i, j, to = start, at, at + (other or PARAGRAPH)
-            if words[start:end] != first[at:to]:
-                common = _common(words[start:end], first[at:to])
+            if part != first[at:to]:
+                common = _common(part, first[at:to])
                 if size or common is None:
                     spans.append((start, end, at, to, group))
                 if common is None:
@@ -332,21 +347,20 @@ def _whole_spans(found: DataFrame, docs: DataFrame, text_col: str, id_col: str)
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, first = None, []
+        known, first, firsts = (None, None), [], {}
         for batch in batches:
             out = []
             for one, text, starts, sizes, groups, first_id, first_text, *own in zip(*batch.columns, strict=True):
-                firsts: dict[int, list[tuple[int, int]]] = {}
-                for at, size, group in zip(*(x.as_py() for x in own), strict=True):
-                    firsts.setdefault(group, []).append((at, size))
-                if (whole := first_text.as_py()) != known:
-                    known, first = whole, split_words(whole)[0]
                 one, of = one.as_py(), first_id.as_py()
+                if known[0] != of or not first_text.equals(known[1]):  # rows of one first text mostly follow each other
+                    known, first, firsts = (of, first_text), split_words(first_text.as_py())[0], {}
+                    for at, size, group in zip(*(x.as_py() for x in own), strict=True):
+                        firsts.setdefault(group, []).append((at, size))
                 places = list(zip(starts.as_py(), sizes.as_py(), groups.as_py(), strict=True))
                 for start, end, at, to, group in whole_spans(split_words(text.as_py())[0], first, places, firsts):
                     out += [(one, True, start, end, group, of), (of, False, at, to, group, of)]
-            out = list(dict.fromkeys(out))
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x, strict=True)) for x in out], schema)
+            columns = zip(*dict.fromkeys(out), strict=True) if out else [[]] * len(schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     schema = pa.schema([("id", pa.int64()), ("removed", pa.bool_()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("group_id", pa.int64()), ("first_id", pa.int64())])
     place = F.collect_list(F.struct("start", "size", "group_id"))
