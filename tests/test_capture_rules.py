@@ -6,6 +6,7 @@ All customers, refs, names and values below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -254,6 +255,19 @@ def test_details_never_use_evidence_of_later_days(spark, scratch_dir):
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
 
 
+def test_evidence_arrays_are_shuffled_by_ref_alone(spark):
+    """A further shuffle of the arrays per run day would repeat them for every day that needs them."""
+    delta, history = (spark.createDataFrame([], x) for x in (schemas.DELTA, schemas.EVIDENCE))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = capture.details(delta, history)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert keys and all(re.fullmatch(r"_(j_)?ref#\d+", k) for k in keys)
+
+
 def test_rerun_with_empty_result_replaces_the_day_and_keeps_others(spark, scratch_dir):
     snaps = [snap("1", "LOW", ts(D1), "R1", D1), snap("1", "LOW", ts(D2), "R2", D2)]
     f = frames(spark, snaps)
