@@ -29,9 +29,12 @@ DEFAULT_LATENESS = dt.timedelta(days=1)
 FEED_SCHEMAS = {"snapshots": schemas.RATINGS, "factors": schemas.FACTORS, "flags": schemas.FLAGS}
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over Parquet files landing in ``path``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = 1) -> DataFrame:
+    """A file stream over Parquet files landing in ``path``; with None a micro-batch takes all new files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def _tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
@@ -125,16 +128,19 @@ def capture_stream(
     last_day,
     stages=runs.STAGES,
     lateness: dt.timedelta = DEFAULT_LATENESS,
+    ended: bool = True,
 ) -> DayStore:
     """Run streaming change capture over the available input and return its store.
 
     ``streams`` maps ``snapshots``/``factors``/``flags`` to streaming DataFrames (only
     ``snapshots`` is needed for the delta alone). Restarting with the same ``root`` resumes
-    from the checkpoint.
+    from the checkpoint. With ``ended`` false more input is to come, and days that its rows can
+    still belong to stay open.
     """
     handler = CaptureHandler(spark, root, streams.keys(), initial_day, last_day, stages, lateness)
     _run_available(_tagged_union(streams), handler, f"{root}/checkpoint")
-    handler.finish()
+    if ended:
+        handler.finish()
     return handler.store
 
 

@@ -136,3 +136,15 @@ def test_days_stay_open_until_every_feed_has_passed_them(spark, scratch_dir):
     handler = jobs.CaptureHandler(spark, scratch_dir, ["snapshots", "factors"], "2025-03-01", "2025-03-30", (), dt.timedelta(days=1))
     assert handler._closed({"snapshots": day}) is None
     assert handler._closed({"snapshots": day, "factors": day - dt.timedelta(days=3)}) == dt.date(2025, 3, 5)
+
+
+def test_days_stay_open_while_more_input_is_to_come(spark, scratch_dir):
+    land(spark, snapshot_rows(), schemas.RATINGS, f"{scratch_dir}/in/a", DAYS)
+
+    def run(ended):
+        stream = jobs.parquet_stream(spark, f"{scratch_dir}/in/*", schemas.RATINGS, None)
+        store = jobs.capture_stream(spark, {"snapshots": stream}, f"{scratch_dir}/job", DAYS[0], DAYS[-1], ("delta",), ended=ended)
+        return store.completed_days()
+
+    assert run(ended=False) == set(DAYS[:3])  # rows may still be a day late
+    assert run(ended=True) == set(DAYS)
