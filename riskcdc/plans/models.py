@@ -23,6 +23,7 @@ from riskcdc.functions.ratings import FACTOR_TYPES, is_valid_level, level_rank
 from riskcdc.plans.calendar import CAPTURE_END, CAPTURE_START, TRAINING_END
 from riskcdc.plans.evidence_reports import ref_levels
 from riskcdc.plans.reports import backfill_delta
+from riskcdc.session import new_work_dir
 from riskcdc.sources import tables
 
 SEED = 20250301
@@ -71,6 +72,13 @@ def _impute(df: DataFrame, cols: list[str], value: float = -1.0) -> DataFrame:
     return df.fillna(value, subset=cols)
 
 
+def _stored(examples: DataFrame, name: str) -> DataFrame:
+    """``examples`` written to a new work folder, as every pass of a training reads them again."""
+    path = new_work_dir(examples.sparkSession, name)
+    examples.write.parquet(path)
+    return examples.sparkSession.read.schema(examples.schema).parquet(path)
+
+
 def _ref_first_day(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy(F.col("curr_rating_ref_i").alias("ref")).agg(
         F.min(load_day("load_timestamp")).alias("first_day"),
@@ -93,10 +101,10 @@ def rating_level_classifier(spark, folder, training_end=TRAINING_END) -> DataFra
     cats = _categorical_codes() + ["gender"]
     data = data.fillna("(none)", subset=cats)
     nums = _numeric_features() + ["age"]
-    data = _impute(data, nums)
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    stages += [OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")]
-    stages += [
+    data = _stored(_impute(data, nums), "level-features")
+    stages = [
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"),
         VectorAssembler(inputCols=nums + [f"{c}_v" for c in cats], outputCol="features", handleInvalid="keep"),
         StringIndexer(inputCol="level", outputCol="label", stringOrderType="alphabetAsc"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=8, seed=SEED),

@@ -22,6 +22,11 @@ def test_level_classifier_beats_majority_on_later_ratings(spark, odd_dir):
     assert acc >= majority + 0.05
 
 
+def test_level_classifier_reads_stored_features_not_the_feeds(spark, odd_dir):
+    files = models.rating_level_classifier(spark, odd_dir).inputFiles()
+    assert files and all("level-features" in f for f in files)
+
+
 def test_trigger_model_predicts_each_later_pair_well(spark, odd_dir):
     rows = tables.snapshots(spark, odd_dir).where(F.col("trigger_flag").isin("Y", "N"))
     pair = ["curr_rating_ref_i", "curr_rating_value"]
