@@ -218,7 +218,9 @@ def latest_evidence_per_ref(spark, folder, first=CAPTURE_START, last=CAPTURE_END
     ev = store.read("evidence", first, last).where(F.col("curr_rating_ref_i").isNotNull())
     ev = ev.withColumn("_d", audit_date())
     last_day = ev.groupBy("curr_rating_ref_i").agg(F.max("_d").alias("_d"))
-    return ev.join(last_day, ["curr_rating_ref_i", "_d"], "left_semi").select(*schemas.EVIDENCE_COLUMNS).distinct()
+    latest = ev.join(last_day, ["curr_rating_ref_i", "_d"], "left_semi")
+    # Repeats are dropped with their day still there, so that the rows stay where the join put them.
+    return latest.distinct().select(*schemas.EVIDENCE_COLUMNS)
 
 
 def evidence_changes(spark, folder, first=CAPTURE_START, last=CAPTURE_END,

@@ -94,3 +94,27 @@ def test_history_reads_only_days_the_refs_were_written(spark, small_dir, tmp_pat
     refs = delta.select(F.col("prev_rating_ref_i").alias("_ref")).where("_ref IS NOT NULL")
     text = plan_text(store.evidence_of(refs, "2025-03-01", "2025-03-06"))
     assert "dynamicpruningexpression" in text
+
+
+def test_details_never_broadcast_evidence_arrays(spark, small_dir, tmp_path):
+    root = str(tmp_path / "store")
+    capture_jobs.backfill(spark, small_dir, "2025-03-01", "2025-03-02", store_root=root)
+    store = DayStore(spark, root)
+    text = plan_text(capture.details(store.read("delta"), store.read("evidence")))
+    assert count(r"SortMergeJoin[^\n]* LeftOuter|SortMergeJoin LeftOuter", text) and "BroadcastHashJoin LeftOuter" not in text
+    # Ratings lie side by side in a stored file.
+    refs = [r[0] or "" for r in store.read_day("evidence", "2025-03-01").coalesce(1).select("curr_rating_ref_i").collect()]
+    assert refs == sorted(refs)
+
+
+def test_latest_evidence_is_not_shuffled_again_to_drop_repeats(spark, small_dir, tmp_path):
+    root = str(tmp_path / "store")
+    capture_jobs.backfill(spark, small_dir, "2025-03-01", "2025-03-02", store_root=root)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(evidence_reports.latest_evidence_per_ref(spark, small_dir, store=DayStore(spark, root)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", text)
+    assert keys and not any("evaluation_value" in k for k in keys)
