@@ -46,7 +46,7 @@ class PublishedStore(DayStore):
         """A new draft over the days that are published now."""
         return Draft(self.spark, self.root, self.schemas)
 
-    def write_days(self, table, df, days, present=None):
+    def write_days(self, table, df, days, present=None, finish=None):
         raise TypeError("published days are written through a draft")
 
     def read_day(self, table: str, day) -> DataFrame:
@@ -92,9 +92,9 @@ class Draft(PublishedStore):
     def path(self, table: str) -> str:
         return f"{self.root}/drafts/{table}/draft={self.name}"
 
-    def write_days(self, table, df, days, present=None):
+    def write_days(self, table, df, days, present=None, finish=None):
         self.drafts |= {(table, as_date(d)): self.name for d in days}
-        return DayStore.write_days(self, table, df, days, present)
+        return DayStore.write_days(self, table, df, days, present, finish)
 
     def log(self, days: list, event: str) -> None:
         """Nothing happens to the store's days before they are published."""

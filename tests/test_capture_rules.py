@@ -268,6 +268,20 @@ def test_evidence_arrays_are_shuffled_by_ref_alone(spark):
     assert keys and all(re.fullmatch(r"_(j_)?ref#\d+", k) for k in keys)
 
 
+def test_evidence_is_shuffled_as_text_and_comes_back_exactly(spark):
+    values = ['say "hi", [x]', "back\\slash\n\t\x01", "", None, "null", "Zoë 😀"]  # made up for this test
+    snaps = [snap("1", "LOW", ts(D1), "R1", D1)]
+    delta = capture.initial_load(frames(spark, snaps).snapshots, D1)
+    history = spark.createDataFrame([(v, "R1", "T", v, v, ts(D1, 12), 2025, 3, 1) for v in values], schemas.EVIDENCE)
+    packed = capture.packed_details(delta, history)
+    assert dict(packed.dtypes)["Current_cases_details"] == "string"
+    details = capture.unpacked_details(packed)
+    assert [details.schema[c].dataType.simpleString() for c in schemas.DETAILS_COLUMNS] == [f.dataType.simpleString() for f in schemas.DETAILS]
+    row = details.collect()[0]
+    assert sorted(map(tuple, row["Current_cases_details"]), key=str) == sorted(((v, "T", v, v) for v in values), key=str)
+    assert row["Previous_cases_details"] is None
+
+
 def test_rerun_with_empty_result_replaces_the_day_and_keeps_others(spark, scratch_dir):
     snaps = [snap("1", "LOW", ts(D1), "R1", D1), snap("1", "LOW", ts(D2), "R2", D2)]
     f = frames(spark, snaps)
