@@ -105,6 +105,12 @@ def test_customer_erasure(spark, filled, store):
     assert spark_rows(again) == before
 
 
+def test_catch_up_does_not_compare_all_evidence(spark, filled, store, monkeypatch):
+    """Rows were only added, so their refs are the changed ones."""
+    monkeypatch.setattr(corrections, "changed_evidence", lambda *_: pytest.fail("all evidence was compared"))
+    correction_jobs.evidence_catch_up(spark, filled[0], store=store)
+
+
 def test_compaction_keeps_rows_and_reads_few_buckets(spark, filled, store):
     con = duck_connection(filled[0])
     compacted = correction_jobs.evidence_store_compaction(spark, filled[0], store=store)
