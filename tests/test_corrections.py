@@ -111,6 +111,12 @@ def test_catch_up_does_not_compare_all_evidence(spark, filled, store, monkeypatc
     correction_jobs.evidence_catch_up(spark, filled[0], store=store)
 
 
+def test_erasure_does_not_compare_all_evidence(spark, filled, store, monkeypatch):
+    """Rows were only deleted, so their refs are the changed ones."""
+    monkeypatch.setattr(corrections, "changed_evidence", lambda *_: pytest.fail("all evidence was compared"))
+    correction_jobs.customer_erasure(spark, filled[0], store=store)
+
+
 def test_compaction_keeps_rows_and_reads_few_buckets(spark, filled, store):
     con = duck_connection(filled[0])
     compacted = correction_jobs.evidence_store_compaction(spark, filled[0], store=store)
