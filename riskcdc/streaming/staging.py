@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from riskcdc.functions.days import load_day
+from riskcdc.functions.days import in_days
+
+#: Rows of a staged file: a task that reads it gets no more than it can hold, whoever wrote the file.
+FILE_ROWS = 1_000_000
 
 PROGRESS = T.StructType(
     [
@@ -38,22 +41,14 @@ class Staging:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def stage(self, feed: str, rows: DataFrame, batch_id: int, ts_col: str = "load_timestamp") -> None:
-        """Write one batch of a feed, partitioned by UTC load day so later reads can prune."""
-        (
-            rows.withColumn("load_day", load_day(ts_col))
-            .write.mode("overwrite")
-            .partitionBy("load_day")
-            .parquet(f"{self.root}/{feed}/batch={batch_id:012d}")
-        )
+    def stage(self, feed: str, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch of a feed as it comes: tasks pass rows on and hold none back to sort them by day."""
+        rows.write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self.root}/{feed}/batch={batch_id:012d}")
 
     def read(self, feed: str, schema: T.StructType, first=None, last=None) -> DataFrame:
-        """Staged rows of one feed, optionally only of load days ``first``..``last`` (the
-        filter is on the partition column, so other days' folders are never listed)."""
-        staged = T.StructType(
-            schema.fields
-            + [T.StructField("batch", T.LongType()), T.StructField("load_day", T.DateType())]
-        )
+        """Staged rows of one feed, optionally only of load days ``first``..``last``. Rows arrive in
+        roughly load-time order, so the least and greatest times in the files rule out most other days."""
+        staged = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
         try:
             df = self.spark.read.schema(staged).option("basePath", f"{self.root}/{feed}").parquet(
                 f"{self.root}/{feed}"
@@ -62,10 +57,8 @@ class Staging:
             if _missing(e):
                 return self.spark.createDataFrame([], schema)
             raise
-        if first is not None:
-            df = df.where(F.col("load_day") >= F.lit(first))
-        if last is not None:
-            df = df.where(F.col("load_day") <= F.lit(last))
+        if first is not None and last is not None:
+            df = df.where(in_days("load_timestamp", first, last))
         return df.select(*schema.fieldNames())
 
     def record(self, batch_id: int, extents: list[tuple]) -> None:

@@ -12,7 +12,7 @@ from riskcdc import schemas
 from riskcdc.plans import runs
 from riskcdc.sources.store import DayStore
 from riskcdc.sources.tables import RatingFeeds
-from riskcdc.streaming import jobs
+from riskcdc.streaming import jobs, staging
 
 UTC = dt.timezone.utc
 DAYS = [dt.date(2025, 3, 1) + dt.timedelta(days=i) for i in range(5)]
@@ -148,3 +148,15 @@ def test_days_stay_open_while_more_input_is_to_come(spark, scratch_dir):
 
     assert run(ended=False) == set(DAYS[:3])  # rows may still be a day late
     assert run(ended=True) == set(DAYS)
+
+
+def test_batches_are_staged_as_they_come_in_small_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(staging, "FILE_ROWS", 10)
+    noon = dt.datetime(2025, 3, 2, 12, tzinfo=UTC)
+    rows = [_factor("1", f"r{i}", noon + dt.timedelta(days=i % 2)) for i in range(30)]
+    staged = staging.Staging(spark, scratch_dir)
+    staged.stage("factors", spark.createDataFrame(rows, schemas.FACTORS).coalesce(1), 0)
+    files = spark.read.parquet(f"{scratch_dir}/factors").groupBy("_metadata.file_path").count().collect()
+    assert [r["count"] for r in files] == [10, 10, 10]
+    second = staged.read("factors", schemas.FACTORS, dt.date(2025, 3, 3), dt.date(2025, 3, 3)).collect()
+    assert sorted(r["ure_rating_ref_i"] for r in second) == sorted(f"r{i}" for i in range(1, 30, 2))
