@@ -100,7 +100,9 @@ class DayStore:
         Evidence is only ever written for refs of the same day's delta, so the stored delta --
         about a tenth of the evidence -- says exactly which day partitions can hold a ref's
         rows. The evidence scan is semi-joined to those days on the partition columns, which
-        lets dynamic partition pruning leave every other day's files unread.
+        lets dynamic partition pruning leave every other day's files unread. The days are few
+        however long the tables are, so they are broadcast: a shuffle would gather the whole
+        evidence of a day in one task.
         """
         parts = schemas.PARTITION_COLUMNS
         written = self.read("delta", first, last).select(F.col("curr_rating_ref_i").alias("_ref"), *parts)
@@ -108,7 +110,7 @@ class DayStore:
         if further is not None:
             written = written.unionByName(further)
         days = written.join(refs.select("_ref"), "_ref", "left_semi").select(*parts).distinct()
-        return self.read("evidence", first, last).join(days, parts, "left_semi")
+        return self.read("evidence", first, last).join(F.broadcast(days), parts, "left_semi")
 
     def read_days(self, table: str, days: set[dt.date]) -> DataFrame:
         """Stored rows of some run days (partition-pruned)."""

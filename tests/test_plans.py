@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from compare import plan_text
 
+from riskcdc import schemas
 from riskcdc.plans import capture, capture_jobs, evidence_reports, quality, reports
 from riskcdc.sources.store import DayStore
 from riskcdc.sources.tables import RatingFeeds
@@ -48,6 +50,21 @@ def test_stored_reads_prune_partitions(spark, small_dir, tmp_path):
     assert m and "year" in m.group(1) and "day" in m.group(1)
 
 
+def test_evidence_lookup_never_shuffles_the_history_by_day(spark, tmp_path):
+    store = DayStore(spark, str(tmp_path / "store"))
+    day = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rating = ("1", "A", "F", 30, "N", "LOW", day, "R1", "RKS", None, None, None, None, "New", day, 2025, 3, 1)
+    store.write_days("delta", spark.createDataFrame([rating], schemas.DELTA), ["2025-03-01"])
+    store.write_days("evidence", spark.createDataFrame([("1", "R1", "PRODUCT", "P", "v", day, 2025, 3, 1)], schemas.EVIDENCE), ["2025-03-01"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        text = plan_text(store.evidence_of(spark.createDataFrame([("R1",)], "_ref string"), "2025-03-01", "2025-03-01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin LeftSemi" in text
+
+
 @pytest.mark.parametrize(
     "job",
     [
